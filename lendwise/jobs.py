@@ -17,8 +17,10 @@ from lendwise import schemas as S
 from lendwise.operators import cleaning as C
 from lendwise.operators import intervals as I
 from lendwise.operators import records as R
-from lendwise.plans import core, ledger as LP, mart as MP, quality as Q, reports as RP
-from lendwise.sources import tables as TB
+from lendwise.operators.numbering import dense_ids
+from lendwise.plans import core, ledger as LP, loading as LO, mart as MP, quality as Q
+from lendwise.plans import ratings as RV, reports as RP
+from lendwise.sources import landing as LD, tables as TB, topics as TP
 from lendwise.sources.warehouse import Warehouse
 
 AS_OF = MP.DEFAULT_AS_OF
@@ -317,3 +319,82 @@ def report_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.approx_distinct_borrowers(_stock(spark, data_dir), _ledger(spark, data_dir))
+
+
+# --- landing files ----------------------------------------------------------
+
+def _files(spark, data_dir):
+    return _read(spark, data_dir, TB.LANDING_FILES)
+
+
+def csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: UTF-8 or cp1252, byte-order mark and character count."""
+    return LD.file_encodings(_files(spark, data_dir))
+
+
+def csv_detect_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV file of the landing directory: its separator and record count."""
+    files = LD.csv_files(_files(spark, data_dir))
+    return LD.detect_separators(LD.records(LD.decoded_text(files)))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings of the rating CSV files, by their known formats."""
+    return LD.scan_ratings(_files(spark, data_dir))
+
+
+def rating_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three rating feeds of the Bewertung.csv files: all, RB and R."""
+    scanned = LD.scan_ratings(_files(spark, data_dir), ("/Bewertung.csv",))
+    return RV.rating_variants(scanned)
+
+
+def write_append(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Append each rating file to one table in its own write."""
+    wh = _warehouse(spark, wh, "write_append")
+    return RV.append_per_file(LD.scan_ratings(_files(spark, data_dir)), wh, core.BEWERTUNG)
+
+
+def initial_load_directory(spark: SparkSession, data_dir: str,
+                           wh: Warehouse | None = None) -> DataFrame:
+    """Load every landing CSV file into a table named after it; the load report."""
+    wh = _warehouse(spark, wh, "initial_load")
+    return LO.load_directory(_files(spark, data_dir), wh)
+
+
+def staged_export_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transaction exports read back into typed transactions."""
+    return LO.staged_transactions(_files(spark, data_dir))
+
+
+def csv_export(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Decoded transactions exported with a row index as CSV and read back."""
+    wh = _warehouse(spark, wh, "csv_export")
+    decoded = R.accepted(_decoded(spark, data_dir), S.TRANSACTIONS)
+    fields = decoded.select("timestamp", "partition", "offset",
+                            *[F.get("fields", i).alias(n) for i, n in enumerate(S.TRANSACTION_FIELDS)])
+    numbered = dense_ids(fields, core.ARRIVAL_ORDER, "idx", start=0)
+    path = wh.path("transaktionen_export_csv")
+    LO.export_transactions(numbered, path)
+    return LO.read_transaction_export(spark, path)
+
+
+def publish_transactions(spark: SparkSession, data_dir: str, wh: Warehouse | None = None,
+                         partitions: int = 8) -> DataFrame:
+    """Ledger loans and returns published as enriched transaction messages."""
+    wh = _warehouse(spark, wh, "publish_transactions")
+    messages = TP.transaction_messages(_ledger(spark, data_dir), _stock(spark, data_dir))
+    folder = wh.path("topics")
+    TP.publish(messages, folder, partitions, order=["time"])
+    return TP.read_topic(spark, folder, S.TRANSACTIONS)
+
+
+def publish_ratings(spark: SparkSession, data_dir: str, wh: Warehouse | None = None,
+                    variant: str = "RB", partitions: int = 4) -> DataFrame:
+    """One rating variant of the Bewertung.csv files published as rating messages."""
+    wh = _warehouse(spark, wh, "publish_ratings")
+    scanned = LD.scan_ratings(_files(spark, data_dir), ("/Bewertung.csv",))
+    chosen = RV.rating_variants(scanned).where(F.col("variant") == variant)
+    folder = wh.path("topics")
+    TP.publish(TP.rating_messages(chosen), folder, partitions)
+    return TP.read_topic(spark, folder, S.RATINGS)
