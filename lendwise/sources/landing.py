@@ -193,10 +193,10 @@ def rating_rows(recs_with_sep: DataFrame) -> DataFrame:
     Wertung, Rezension): path, record, ID_Kunde, ID_Buch, Wertung, Rezension."""
     data = recs_with_sep.where(F.col("rec_no") > 1)
     fields = split_record(F.col("record"), F.col("separator"))
-    data = data.select("path", (F.col("rec_no") - 1).alias("record"), fields.alias("_f"))
+    data = data.select("path", (F.col("rec_no") - 1).alias("_rec"), fields.alias("_f"))
     review = F.get(F.col("_f"), 3)
     return data.select(
-        "path", F.col("record").cast("long"),
+        "path", F.col("_rec").cast("long").alias("record"),
         P.whole_number(F.get(F.col("_f"), 0)).alias("ID_Kunde"),
         P.whole_number(F.get(F.col("_f"), 1)).alias("ID_Buch"),
         P.whole_number(F.get(F.col("_f"), 2), "int").alias("Wertung"),
