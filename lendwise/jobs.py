@@ -43,6 +43,12 @@ def _transactions(spark, data_dir):
     return core.transactions(_decoded(spark, data_dir))
 
 
+def _ledger_transactions(spark, data_dir):
+    """Typed transactions without the record deduplication, which the pairing
+    does inside its own key partitioning."""
+    return core.transactions(R.decode(_read(spark, data_dir, TB.TOPIC_LOG)))
+
+
 def _stock(spark, data_dir):
     return C.clean_stock(_read(spark, data_dir, TB.STOCK_FILE))
 
@@ -172,18 +178,18 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_ledger(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Loans paired with their returns, one row per loan, written as the ledger."""
     wh = _warehouse(spark, wh, "loan_ledger")
-    return LP.write_ledger(wh, LP.build_ledger(_transactions(spark, data_dir)))
+    return LP.write_ledger(wh, LP.build_ledger(_ledger_transactions(spark, data_dir)))
 
 
 def return_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LP.return_anomalies(_transactions(spark, data_dir))
+    return LP.return_anomalies(_ledger_transactions(spark, data_dir))
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """The persisted ledger with the log's transactions merged in."""
     wh = _warehouse(spark, wh, "ledger_upsert")
     wh.ensure_table(LP.LEDGER_TABLE, S.LEDGER)
-    merged = LP.upsert(_ledger(spark, data_dir), _transactions(spark, data_dir))
+    merged = LP.upsert(_ledger(spark, data_dir), _ledger_transactions(spark, data_dir))
     staged = wh.replace(merged, LP.LEDGER_TABLE + "_next")
     return wh.replace(staged, LP.LEDGER_TABLE)
 

@@ -4,15 +4,18 @@ A loan B of a copy is concurrent when an earlier loan A of the same copy
 (earlier start, or equal start and smaller LeihID) is still running at B's
 start: A has no return time or returns after B starts.
 
-Each copy's loans are swept once in start order with a heap of running loans
-keyed by return time, so the work is O(n log n) per copy; the copies are
-spread over tasks by Spark's grouping shuffle, and only the three columns the
-sweep needs travel to Python.
+Loans are hash-partitioned by copy and sorted by (copy, start, LeihID); each
+partition is then swept once, in order, with a heap of the current copy's
+running loans keyed by return time.  The sweep streams through the
+partition's Arrow batches and keeps only the running loans of one copy, so a
+copy with many loans costs time, not memory, and there is no per-copy call
+overhead.  Only the four columns the sweep needs travel to Python.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,31 +27,34 @@ _OPEN = np.iinfo(np.int64).max
 CONCURRENT_SCHEMA = "LeihID long, n_running long, first_running_LeihID long"
 
 
-def _sweep(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["start", "LeihID"], kind="mergesort")
-    ids = pdf["LeihID"].to_numpy()
-    starts = pdf["start"].to_numpy()
-    ends = pdf["end"].to_numpy()
-    running: list[tuple[int, int]] = []      # (end, LeihID) of earlier loans
-    by_id: list[int] = []                    # LeihIDs of running loans, lazily pruned
+def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    copy = None
+    running: list[tuple[int, int]] = []   # (end, LeihID) of the copy's earlier loans
+    by_id: list[int] = []                 # their LeihIDs, pruned lazily
     ended: set[int] = set()
-    out_id, out_n, out_first = [], [], []
-    for i in range(len(ids)):
-        s = starts[i]
-        while running and running[0][0] <= s:
-            _, gone = heapq.heappop(running)
-            ended.add(gone)
-        if running:
-            while by_id[0] in ended:
-                ended.discard(heapq.heappop(by_id))
-            out_id.append(ids[i])
-            out_n.append(len(running))
-            out_first.append(by_id[0])
-        heapq.heappush(running, (ends[i], ids[i]))
-        heapq.heappush(by_id, ids[i])
-    return pd.DataFrame({"LeihID": np.asarray(out_id, dtype="int64"),
-                         "n_running": np.asarray(out_n, dtype="int64"),
-                         "first_running_LeihID": np.asarray(out_first, dtype="int64")})
+    for pdf in batches:
+        copies = pdf["ExemplarID"].to_numpy()
+        ids = pdf["LeihID"].to_numpy()
+        starts = pdf["start"].to_numpy()
+        ends = pdf["end"].to_numpy()
+        out_id, out_n, out_first = [], [], []
+        for i in range(len(ids)):
+            if copies[i] != copy:
+                copy, running, by_id, ended = copies[i], [], [], set()
+            s = starts[i]
+            while running and running[0][0] <= s:
+                ended.add(heapq.heappop(running)[1])
+            if running:
+                while by_id[0] in ended:
+                    ended.discard(heapq.heappop(by_id))
+                out_id.append(ids[i])
+                out_n.append(len(running))
+                out_first.append(by_id[0])
+            heapq.heappush(running, (int(ends[i]), int(ids[i])))
+            heapq.heappush(by_id, int(ids[i]))
+        yield pd.DataFrame({"LeihID": np.asarray(out_id, dtype="int64"),
+                            "n_running": np.asarray(out_n, dtype="int64"),
+                            "first_running_LeihID": np.asarray(out_first, dtype="int64")})
 
 
 def concurrent_loans(ledger: DataFrame) -> DataFrame:
@@ -60,7 +66,9 @@ def concurrent_loans(ledger: DataFrame) -> DataFrame:
         F.timestamp_diff("MICROSECOND", epoch, F.col("Ausleihdatum")).alias("start"),
         F.coalesce(F.timestamp_diff("MICROSECOND", epoch, F.col("Rueckgabedatum")),
                    F.lit(_OPEN)).alias("end"))
-    found = micros.groupBy("ExemplarID").applyInPandas(_sweep, CONCURRENT_SCHEMA)
-    return (found.join(ledger.select("LeihID", "ExemplarID", "KundenID", "Ausleihdatum"), "LeihID")
+    swept = (micros.repartition("ExemplarID")
+             .sortWithinPartitions("ExemplarID", "start", "LeihID")
+             .mapInPandas(_sweep, CONCURRENT_SCHEMA))
+    return (swept.join(ledger.select("LeihID", "ExemplarID", "KundenID", "Ausleihdatum"), "LeihID")
             .select("LeihID", "ExemplarID", "KundenID", "Ausleihdatum", "n_running",
                     "first_running_LeihID"))

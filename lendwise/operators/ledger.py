@@ -42,13 +42,19 @@ def ledger_events(transactions: DataFrame) -> DataFrame:
 def pair(events: DataFrame, open_at_start: DataFrame | None = None) -> DataFrame:
     """Pair events per key in arrival order.
 
-    ``open_at_start`` optionally gives, per key (ID_Kunde, ID_Exemplar), the
-    number of loans already open before the first event (column ``n_open0``).
+    Events may hold repeated captures of a record (same partition and
+    offset); each counts once.  ``open_at_start`` optionally gives, per key
+    (ID_Kunde, ID_Exemplar), the number of loans already open before the
+    first event (column ``n_open0``).
     Adds to every event: ``is_loan``, ``stuck``, ``status`` (returns only),
     ``n_open`` (open loans just before a return), ``closed_by`` (a loan's
     return time) and ``closes_earlier`` (a return that closes a loan opened
     before the events).
     """
+    # Repeated captures of a record carry the same customer and copy, so they
+    # are dropped inside the key partitioning the windows need anyway,
+    # without a separate shuffle of the whole event log.
+    events = events.repartition(*KEY).dropDuplicates([*KEY, *ARRIVAL])
     if open_at_start is not None:
         events = events.join(open_at_start.select(*KEY, "n_open0"), KEY, "left")
         n0 = F.coalesce(F.col("n_open0"), F.lit(0))

@@ -66,22 +66,18 @@ def type_failures(decoded: DataFrame) -> DataFrame:
     checked fields do not type; a missing-value text is never a failure."""
     fields = F.col("fields")
     name_expr = None
-    reason_expr = None
     for topic, checks in CHECKED_FIELDS.items():
         layout = LAYOUTS[topic]
-        by_topic_name = F.coalesce(*[F.when(_failure(fields, layout, n, k), F.lit(n))
-                                     for n, k in checks])
-        by_topic_reason = F.coalesce(*[F.when(_failure(fields, layout, n, k),
-                                              F.lit(BAD_TIME if k == "time" else BAD_NUMBER))
-                                       for n, k in checks])
+        first_bad = F.coalesce(*[F.when(_failure(fields, layout, n, k), F.lit(n))
+                                 for n, k in checks])
         cond = F.col("topic") == topic
-        name_expr = (F.when(cond, by_topic_name) if name_expr is None
-                     else name_expr.when(cond, by_topic_name))
-        reason_expr = (F.when(cond, by_topic_reason) if reason_expr is None
-                       else reason_expr.when(cond, by_topic_reason))
+        name_expr = F.when(cond, first_bad) if name_expr is None else name_expr.when(cond, first_bad)
+    time_fields = [n for checks in CHECKED_FIELDS.values() for n, k in checks if k == "time"]
     accepted_row = F.col("reject_reason").isNull()
-    return (decoded.withColumn("failed_field", F.when(accepted_row, name_expr))
-            .withColumn("failed_reason", F.when(accepted_row, reason_expr)))
+    checked = decoded.withColumn("failed_field", F.when(accepted_row, name_expr))
+    reason = (F.when(F.col("failed_field").isin(*time_fields), F.lit(BAD_TIME))
+              .when(F.col("failed_field").isNotNull(), F.lit(BAD_NUMBER)))
+    return checked.withColumn("failed_reason", reason)
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
