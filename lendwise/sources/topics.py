@@ -68,8 +68,9 @@ def publish(messages: DataFrame, folder: str, partitions: int,
 
     The partition is a hash of the key, so one key's messages stay in one
     partition; inside a partition offsets follow ``order`` (then key and
-    value, for a stable numbering).  The report has one row per partition
-    with the delivered count and the failures (messages without a value).
+    value, for a stable numbering).  The report is read back from the folder:
+    one row per topic partition with the delivered count and the failures
+    (messages without a value).
     """
     order = order or []
     part = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int")
@@ -81,7 +82,8 @@ def publish(messages: DataFrame, folder: str, partitions: int,
                        "topic", "partition", "offset",
                        *([F.col(order[0]).alias("event_time")] if order else [])))
     records.write.mode("append").partitionBy("topic").parquet(folder)
-    return (records.groupBy("topic", "partition")
+    written = messages.sparkSession.read.parquet(folder)
+    return (written.groupBy("topic", "partition")
             .agg(F.count_if(F.col("value").isNotNull()).alias("delivered"),
                  F.count_if(F.col("value").isNull()).alias("failed")))
 
