@@ -13,8 +13,9 @@ every loan adds one.  Per key, ordered by arrival:
 * the open count at an ambiguous return is open loans at the start plus loans
   so far minus closed returns so far.
 
-So the whole ledger is a few running window aggregates over one partitioning
-by key, instead of a lookup per event.
+So the whole ledger is a few running window aggregates instead of a lookup
+per event.  They run per block of offsets, with small per-block summaries
+carrying the state from block to block (see ``pair``).
 """
 
 from __future__ import annotations
@@ -39,28 +40,115 @@ def ledger_events(transactions: DataFrame) -> DataFrame:
         & F.col("ID_Kunde").isNotNull() & F.col("ID_Exemplar").isNotNull())
 
 
-def pair(events: DataFrame, open_at_start: DataFrame | None = None) -> DataFrame:
-    """Pair events per key in arrival order.
+# Events of one key are cut into blocks of this many offsets; each block is
+# paired in its own task and blocks pass their state on through one small row
+# each, so a key with a huge share of all events still spreads over tasks.
+BLOCK_OFFSETS = 100_000
 
-    Events may hold repeated captures of a record (same partition and
-    offset); each counts once.  ``open_at_start`` optionally gives, per key
-    (ID_Kunde, ID_Exemplar), the number of loans already open before the
-    first event (column ``n_open0``).
-    Adds to every event: ``is_loan``, ``stuck``, ``status`` (returns only),
-    ``n_open`` (open loans just before a return), ``closed_by`` (a loan's
-    return time) and ``closes_earlier`` (a return that closes a loan opened
-    before the events).
+
+def _pair_by_block(events: DataFrame, open_at_start: DataFrame | None,
+                   block_offsets: int) -> DataFrame:
+    """Pairing for hot keys, spread over blocks of offsets.
+
+    The events are shuffled by key and block.  Within a block the
+    window functions see the block's events; what crosses a block boundary
+    (the neighbouring event, whether the key is already stuck, loans and
+    closed returns so far) comes from per-block summary rows, combined with
+    windows over the blocks of each key.
     """
+    block = [*KEY, "partition", "_blk"]
+    blocks_in_order = ["partition", "_blk"]
+    ev = (events.withColumn("_blk", F.floor(F.col("offset") / block_offsets))
+          .repartition(*block).dropDuplicates([*block, "offset"])
+          .withColumn("is_loan", F.col("Aktion") == LOAN))
+    w = Window.partitionBy(*block).orderBy("offset")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = (ev.withColumn("_lag", F.lag("is_loan").over(w))
+          .withColumn("_lead", F.lead("is_loan").over(w))
+          .withColumn("_lead_datum", F.lead("Datum").over(w)))
+
+    # Block neighbours: the last event of the previous block and the first
+    # event of the next one, plus the loans open at the start of the key.
+    blocks = ev.groupBy(*block).agg(
+        F.min_by("is_loan", "offset").alias("_first_loan"),
+        F.min_by("Datum", "offset").alias("_first_datum"),
+        F.max_by("is_loan", "offset").alias("_last_loan"))
+    if open_at_start is not None:
+        blocks = blocks.join(open_at_start.select(*KEY, "n_open0"), KEY, "left")
+    else:
+        blocks = blocks.withColumn("n_open0", F.lit(None).cast("long"))
+    bw = Window.partitionBy(*KEY).orderBy(*blocks_in_order)
+    blocks = blocks.select(
+        *block, F.coalesce("n_open0", F.lit(0)).cast("long").alias("n_open0"),
+        F.lag("_last_loan").over(bw).alias("_prev_last"),
+        F.lead("_first_loan").over(bw).alias("_next_first"),
+        F.lead("_first_datum").over(bw).alias("_next_first_datum"))
+    ev = ev.join(blocks, block)
+
+    n0 = F.col("n_open0")
+    first_event = F.col("_lag").isNull() & F.col("_prev_last").isNull()
+    prev_loan = (F.when(F.col("_lag").isNotNull(), F.col("_lag"))
+                 .when(F.col("_prev_last").isNotNull(), F.col("_prev_last"))
+                 .otherwise(n0 >= 1))
+    ev = ev.withColumn("first_event", first_event).withColumn("prev_loan", prev_loan)
+    starts_stuck = (F.col("is_loan") & F.col("prev_loan")).cast("int")
+    ev = ev.withColumn("_ss", starts_stuck).withColumn("_ls", F.max("_ss").over(upto) == 1)
+    # A return directly after a loan closes it unless the key is stuck; here
+    # only stuck starts inside the block count, the carried part comes later.
+    local_close = (~F.col("is_loan") & F.col("prev_loan") & ~F.col("_ls")).cast("long")
+    ev = (ev.withColumn("_lclose", local_close)
+          .withColumn("_lc", F.sum("_lclose").over(upto))
+          .withColumn("_ll", F.sum(F.col("is_loan").cast("long")).over(upto)))
+
+    # What each block passes on: stuck starts, loans and closing returns.
+    summary = ev.groupBy(*block).agg(
+        F.max("_ss").alias("_any_ss"), F.sum(F.col("is_loan").cast("long")).alias("_nl"),
+        F.sum("_lclose").alias("_nc"), F.max("n_open0").alias("_n0"))
+    before = bw.rowsBetween(Window.unboundedPreceding, -1)
+    carried_stuck = (F.coalesce(F.max("_any_ss").over(before), F.lit(0)) == 1) | (F.col("_n0") >= 2)
+    summary = summary.withColumn("_cs", carried_stuck)
+    summary = summary.select(
+        *block, "_cs",
+        F.coalesce(F.sum("_nl").over(before), F.lit(0)).alias("_cl"),
+        F.coalesce(F.sum(F.when(F.col("_cs"), F.lit(0)).otherwise(F.col("_nc"))).over(before),
+                   F.lit(0)).alias("_cc"))
+    ev = ev.join(summary, block)
+
+    stuck = F.col("_cs") | F.col("_ls")
+    ev = ev.withColumn("stuck", stuck)
+    status = (F.when(F.col("is_loan"), F.lit(None).cast("string"))
+              .when(F.col("stuck"), F.lit(AMBIGUOUS))
+              .when(F.col("prev_loan"), F.lit(CLOSED))
+              .otherwise(F.lit(ORPHAN)))
+    ev = ev.withColumn("status", status)
+    loans_so_far = F.col("_cl") + F.col("_ll")
+    closed_so_far = F.col("_cc") + F.when(F.col("_cs"), F.lit(0)).otherwise(F.col("_lc"))
+    next_is_loan = F.coalesce(F.col("_lead"), F.col("_next_first"))
+    next_datum = F.when(F.col("_lead").isNotNull(), F.col("_lead_datum")) \
+        .otherwise(F.col("_next_first_datum"))
+    return (ev
+            .withColumn("n_open", F.when(
+                F.col("status") == AMBIGUOUS, n0 + loans_so_far - closed_so_far)
+                .when(F.col("status") == ORPHAN, F.lit(0)).cast("long"))
+            .withColumn("closed_by", F.when(
+                F.col("is_loan") & (next_is_loan == F.lit(False)) & ~F.col("stuck"), next_datum))
+            .withColumn("closes_earlier", (F.col("status") == CLOSED) & F.col("first_event"))
+            .drop("_blk", "_lag", "_lead", "_lead_datum", "_prev_last", "_next_first",
+                  "_next_first_datum", "_ss", "_ls", "_lclose", "_lc", "_ll", "_cs", "_cl", "_cc",
+                  "prev_loan"))
+
+
+def _pair_by_key(events: DataFrame, open_at_start: DataFrame | None) -> DataFrame:
+    """Pairing with one window partition per key: one shuffle of the events."""
     # Repeated captures of a record carry the same customer and copy, so they
-    # are dropped inside the key partitioning the windows need anyway,
-    # without a separate shuffle of the whole event log.
+    # are dropped inside the key partitioning the windows need anyway.
     events = events.repartition(*KEY).dropDuplicates([*KEY, *ARRIVAL])
     if open_at_start is not None:
         events = events.join(open_at_start.select(*KEY, "n_open0"), KEY, "left")
-        n0 = F.coalesce(F.col("n_open0"), F.lit(0))
     else:
-        events = events.withColumn("n_open0", F.lit(0))
-        n0 = F.col("n_open0")
+        events = events.withColumn("n_open0", F.lit(None).cast("long"))
+    events = events.withColumn("n_open0", F.coalesce("n_open0", F.lit(0)).cast("long"))
+    n0 = F.col("n_open0")
     w = Window.partitionBy(*KEY).orderBy(*ARRIVAL)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_loan = F.col("Aktion") == LOAN
@@ -89,7 +177,49 @@ def pair(events: DataFrame, open_at_start: DataFrame | None = None) -> DataFrame
                 F.col("is_loan") & next_is_return & ~F.col("stuck"),
                 F.lead("Datum").over(w)))
             .withColumn("closes_earlier",
-                        (F.col("status") == CLOSED) & F.col("first_event")))
+                        (F.col("status") == CLOSED) & F.col("first_event"))
+            .drop("prev_loan"))
+
+
+# A key with more events than this is paired in blocks; the list of such keys
+# has at most (number of events / this) rows, which bounds its broadcast.
+HOT_KEY_EVENTS = 1_000_000
+
+PAIR_COLUMNS = ["n_open0", "is_loan", "first_event", "stuck", "status", "n_open", "closed_by",
+                "closes_earlier"]
+
+
+def pair(events: DataFrame, open_at_start: DataFrame | None = None,
+         block_offsets: int = BLOCK_OFFSETS, hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
+    """Pair events per key in arrival order.
+
+    Events may hold repeated captures of a record (same partition and
+    offset); each counts once.  ``open_at_start`` optionally gives, per key
+    (ID_Kunde, ID_Exemplar), the number of loans already open before the
+    first event (column ``n_open0``).  Adds to every event: ``is_loan``,
+    ``stuck``, ``status`` (returns only), ``n_open`` (open loans just before
+    a return), ``closed_by`` (a loan's return time), ``first_event`` and
+    ``closes_earlier`` (a return that closes a loan opened before the events).
+
+    Keys are counted first (a partial aggregation).  Keys with at most
+    ``hot_key_events`` events are paired with one window partition per key,
+    which costs a single shuffle; the few hot keys above it are paired in
+    blocks of ``block_offsets`` offsets, so no task holds a whole hot key.
+    """
+    out = [*events.columns, *PAIR_COLUMNS]
+    counts = events.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+    # At most (events / hot_key_events) keys can pass the threshold, so the
+    # list is small by construction; it goes to the driver once and back out
+    # as a broadcast.
+    hot_keys = [tuple(r) for r in counts.where(F.col("_n") > hot_key_events)
+                .select(*KEY).collect()]
+    if not hot_keys:
+        return _pair_by_key(events, open_at_start).select(*out)
+    schema = events.select(*KEY).schema
+    hot = F.broadcast(events.sparkSession.createDataFrame(hot_keys, schema))
+    normal = _pair_by_key(events.join(hot, KEY, "left_anti"), open_at_start)
+    heavy = _pair_by_block(events.join(hot, KEY, "left_semi"), open_at_start, block_offsets)
+    return normal.select(*out).unionByName(heavy.select(*out))
 
 
 def ledger_rows(paired: DataFrame) -> DataFrame:
