@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions import messages as M
@@ -47,12 +47,24 @@ def accepted(decoded: DataFrame, topic: str) -> DataFrame:
     return decoded.where((F.col("topic") == topic) & F.col("reject_reason").isNull())
 
 
+MESSAGE = ["topic", "partition", "key", "value"]
+
+
 def flag_redeliveries(records: DataFrame) -> DataFrame:
     """Distinct records with ``redelivery``: an earlier offset of the same topic
-    partition carries byte-equal key and value (nulls equal)."""
-    first = Window.partitionBy("topic", "partition", "key", "value")
+    partition carries byte-equal key and value (nulls equal).
+
+    The first offset of each message comes from a partial aggregation, so the
+    copies of a message are combined before the shuffle however many there
+    are; joining it back is a plain equi-join that adaptive execution can
+    split when one message has a huge number of copies.
+    """
     rows = distinct_records(records)
-    return rows.withColumn("redelivery", F.col("offset") > F.min("offset").over(first))
+    first = (rows.groupBy(*MESSAGE).agg(F.min("offset").alias("_first"))
+             .select(*[F.col(c).alias(f"_m_{c}") for c in MESSAGE], "_first"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in MESSAGE]
+    return (rows.join(first, cond)
+            .select(*rows.columns, (F.col("offset") > F.col("_first")).alias("redelivery")))
 
 
 def _failure(fields, layout, name: str, kind: str):
