@@ -51,13 +51,31 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
                     (F.col("_versions") == 1).alias("identical")))
 
 
-def late_transactions(transactions: DataFrame) -> DataFrame:
+# Offsets per block of the running maximum in late_transactions.
+LATE_BLOCK_OFFSETS = 100_000
+
+
+def late_transactions(transactions: DataFrame, block_offsets: int = LATE_BLOCK_OFFSETS) -> DataFrame:
     """Transactions dated before an event of the same copy that arrived earlier
-    in the same partition, with the latest such date and the lag in seconds."""
-    rows = transactions.where(F.col("Datum").isNotNull() & F.col("ID_Exemplar").isNotNull())
-    earlier = (Window.partitionBy("partition", "ID_Exemplar").orderBy("offset")
+    in the same partition, with the latest such date and the lag in seconds.
+
+    The running maximum is taken within blocks of offsets and combined with
+    the largest date of all earlier blocks of the same (partition, copy); the
+    block maxima come from a partial aggregation, so no task holds all
+    events of a busy copy.
+    """
+    key = ["partition", "ID_Exemplar"]
+    rows = (transactions.where(F.col("Datum").isNotNull() & F.col("ID_Exemplar").isNotNull())
+            .withColumn("_blk", F.floor(F.col("offset") / block_offsets)))
+    earlier = (Window.partitionBy(*key, "_blk").orderBy("offset")
                .rowsBetween(Window.unboundedPreceding, -1))
-    with_prior = rows.withColumn("max_prior_datum", F.max("Datum").over(earlier))
+    local = rows.withColumn("_local", F.max("Datum").over(earlier))
+    blocks = rows.groupBy(*key, "_blk").agg(F.max("Datum").alias("_bmax"))
+    carried = blocks.select(*key, "_blk", F.max("_bmax").over(
+        Window.partitionBy(*key).orderBy("_blk")
+        .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    with_prior = (local.join(carried, [*key, "_blk"])
+                  .withColumn("max_prior_datum", F.greatest("_local", "_carry")))
     return (with_prior.where(F.col("max_prior_datum") > F.col("Datum"))
             .select("partition", "offset", "ID_Exemplar", "Datum", "max_prior_datum",
                     F.timestamp_diff("SECOND", F.col("Datum"), F.col("max_prior_datum"))

@@ -164,3 +164,21 @@ def test_concurrent_loans_match_brute_force(spark):
 def test_open_state_labels(spark):
     df = spark.createDataFrame([(0,), (1,), (5,)], "n long")
     assert [r[0] for r in df.select(L.open_state(F.col("n"))).collect()] == ["none", "one", "many"]
+
+
+def test_late_transactions_are_the_same_for_any_block_size(spark):
+    from lendwise.plans.quality import late_transactions
+    day = dt.timedelta(days=1)
+    # Made-up events of two copies in one partition, with dates going backwards.
+    dates = [3, 1, 5, 2, 2, 6, 4, 7, 1]
+    rows = [("Leihe", BASE + d * day, False, 1, 10 + (i % 2), BASE, 0, i) for i, d in enumerate(dates)]
+    tx = spark.createDataFrame(rows, EVENT_SCHEMA)
+    results = [sorted(tuple(r) for r in late_transactions(tx, b).collect()) for b in (1, 2, 3, 1000)]
+    assert results[0] == results[1] == results[2] == results[3]
+    want = []
+    for i, d in enumerate(dates):
+        prior = [dates[j] for j in range(i) if j % 2 == i % 2]
+        if prior and max(prior) > d:
+            want.append((0, i, 10 + i % 2, BASE + d * day, BASE + max(prior) * day,
+                         (max(prior) - d) * 86400))
+    assert results[0] == sorted(want)
