@@ -21,7 +21,7 @@ EVENT_SCHEMA = ("Aktion string, Datum timestamp_ntz, Fernleihe boolean, ID_Kunde
 
 
 def sequential_model(seqs, open0=None):
-    """The reference rule, one event at a time: (loans, anomalies, closed snapshot keys)."""
+    """The pairing rule applied one event at a time: (loans, anomalies, closed snapshot keys)."""
     open0 = open0 or {}
     loans, anomalies, closed_old = [], [], {}
     for key, events in seqs.items():
