@@ -297,6 +297,18 @@ def fact_ledger_loans(spark: SparkSession, data_dir: str, wh: Warehouse | None =
                                 locations, AS_OF)
 
 
+def loan_durations_by_age(spark: SparkSession, data_dir: str,
+                          wh: Warehouse | None = None) -> DataFrame:
+    """True loan durations from the ledger per customer age at the reference time."""
+    wh = _warehouse(spark, wh, "loan_durations_by_age")
+    customers = _kunde(spark, data_dir, wh)
+    ages = wh.rebuild(MP.dim_customer_age(customers, AS_OF), MP.D_KUNDENALTER, ["ID_Kundenalter"])
+    locations = wh.rebuild(MP.dim_customer_location(customers), MP.D_KUNDENORT, ["ID_Kundenort"])
+    fact = MP.fact_ledger_loans(_ledger(spark, data_dir), customers, F.broadcast(ages),
+                                locations, AS_OF)
+    return RP.loan_durations_by_age(fact, ages)
+
+
 # --- reports --------------------------------------------------------------
 
 def report_book_status(spark: SparkSession, data_dir: str) -> DataFrame:
