@@ -18,6 +18,7 @@ from lendwise.operators import cleaning as C
 from lendwise.operators import intervals as I
 from lendwise.operators import records as R
 from lendwise.operators.numbering import dense_ids
+from lendwise.operators.relational import broadcast_if_small
 from lendwise.plans import core, ledger as LP, loading as LO, mart as MP, quality as Q
 from lendwise.plans import ratings as RV, reports as RP
 from lendwise.sources import landing as LD, tables as TB, topics as TP
@@ -294,7 +295,7 @@ def fact_ledger_loans(spark: SparkSession, data_dir: str, wh: Warehouse | None =
     ages = wh.rebuild(MP.dim_customer_age(customers, AS_OF), MP.D_KUNDENALTER, ["ID_Kundenalter"])
     locations = wh.rebuild(MP.dim_customer_location(customers), MP.D_KUNDENORT, ["ID_Kundenort"])
     return MP.fact_ledger_loans(_ledger(spark, data_dir), customers, F.broadcast(ages),
-                                locations, AS_OF)
+                                broadcast_if_small(locations, MP.BROADCAST_ROWS), AS_OF)
 
 
 def loan_durations_by_age(spark: SparkSession, data_dir: str,
@@ -305,7 +306,7 @@ def loan_durations_by_age(spark: SparkSession, data_dir: str,
     ages = wh.rebuild(MP.dim_customer_age(customers, AS_OF), MP.D_KUNDENALTER, ["ID_Kundenalter"])
     locations = wh.rebuild(MP.dim_customer_location(customers), MP.D_KUNDENORT, ["ID_Kundenort"])
     fact = MP.fact_ledger_loans(_ledger(spark, data_dir), customers, F.broadcast(ages),
-                                locations, AS_OF)
+                                broadcast_if_small(locations, MP.BROADCAST_ROWS), AS_OF)
     return RP.loan_durations_by_age(fact, ages)
 
 
