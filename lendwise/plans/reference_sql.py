@@ -651,6 +651,52 @@ FROM per_genre p LEFT JOIN scores s ON p.Genre IS NOT DISTINCT FROM s.Genre
 ORDER BY n_loans DESC, p.Genre NULLS LAST LIMIT 10
 """
 
+LEDGER_UPSERT_SQL = f"""
+WITH {DECODED}, {TRANSACTIONS},
+open0 AS (
+  SELECT KundenID AS ID_Kunde, ExemplarID AS ID_Exemplar, count(*) AS n0
+  FROM ledger_snapshot WHERE Rueckgabedatum IS NULL GROUP BY 1, 2
+),
+ledger_events AS (
+  SELECT t.*, coalesce(o.n0, 0) AS n0
+  FROM transactions t LEFT JOIN open0 o USING (ID_Kunde, ID_Exemplar)
+  WHERE t.Aktion IN ('Leihe', 'Rückgabe') AND t.Datum IS NOT NULL AND t.ID_Kunde IS NOT NULL
+    AND t.ID_Exemplar IS NOT NULL
+),
+step1 AS (
+  SELECT *, Aktion = 'Leihe' AS is_loan, lag(Aktion = 'Leihe') OVER w AS lag_loan,
+         lead(Aktion) OVER w AS next_action, lead(Datum) OVER w AS next_datum
+  FROM ledger_events WINDOW w AS (PARTITION BY ID_Kunde, ID_Exemplar ORDER BY "partition", "offset")
+),
+step2 AS (
+  SELECT *, lag_loan IS NULL AS first_event,
+         CASE WHEN lag_loan IS NULL THEN n0 >= 1 ELSE lag_loan END AS prev_loan
+  FROM step1
+),
+step3 AS (
+  SELECT *, (max(CASE WHEN is_loan AND prev_loan THEN 1 ELSE 0 END) OVER (
+               PARTITION BY ID_Kunde, ID_Exemplar ORDER BY "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) = 1) OR n0 >= 2 AS stuck
+  FROM step2
+),
+closing AS (
+  SELECT ID_Kunde AS KundenID, ID_Exemplar AS ExemplarID, Datum AS closed_at
+  FROM step3 WHERE NOT is_loan AND NOT stuck AND prev_loan AND first_event
+),
+top AS (SELECT coalesce(max(LeihID), 0) AS m FROM ledger_snapshot)
+SELECT s.LeihID, s.KundenID, s.ExemplarID, s.Ausleihdatum,
+       CASE WHEN s.Rueckgabedatum IS NULL THEN c.closed_at ELSE s.Rueckgabedatum END AS Rueckgabedatum,
+       s.Verlaengerungsstatus, s.Mahnstatus, s.Fernleihe
+FROM ledger_snapshot s LEFT JOIN closing c
+  ON s.KundenID = c.KundenID AND s.ExemplarID = c.ExemplarID AND s.Rueckgabedatum IS NULL
+UNION ALL
+SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY "timestamp", "partition", "offset"),
+       ID_Kunde, ID_Exemplar, Datum,
+       CASE WHEN next_action = 'Rückgabe' AND NOT stuck THEN next_datum END,
+       CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), Fernleihe
+FROM step3 WHERE is_loan
+"""
+
 # Query name -> reference SQL, for the jobs of the same names.
 ORACLE_SQL = {
     "decode_message": DECODE_MESSAGE_SQL,
@@ -673,6 +719,7 @@ ORACLE_SQL = {
     "duplicate_customers": DUPLICATE_CUSTOMERS_SQL,
     "primary_key_check": PRIMARY_KEY_CHECK_SQL,
     "loan_ledger": LOAN_LEDGER_SQL,
+    "ledger_upsert": LEDGER_UPSERT_SQL,
     "return_anomalies": RETURN_ANOMALIES_SQL,
     "open_loans": OPEN_LOANS_SQL,
     "count_open_loans": COUNT_OPEN_LOANS_SQL,
