@@ -294,6 +294,8 @@ def fact_ledger_loans(spark: SparkSession, data_dir: str, wh: Warehouse | None =
     customers = _kunde(spark, data_dir, wh)
     ages = wh.rebuild(MP.dim_customer_age(customers, AS_OF), MP.D_KUNDENALTER, ["ID_Kundenalter"])
     locations = wh.rebuild(MP.dim_customer_location(customers), MP.D_KUNDENORT, ["ID_Kundenort"])
+    # The age dimension has one row per age in whole years (a few thousand at
+    # most over Spark's date range), so it is broadcast without a count.
     return MP.fact_ledger_loans(_ledger(spark, data_dir), customers, F.broadcast(ages),
                                 broadcast_if_small(locations, MP.BROADCAST_ROWS), AS_OF)
 
@@ -305,6 +307,7 @@ def loan_durations_by_age(spark: SparkSession, data_dir: str,
     customers = _kunde(spark, data_dir, wh)
     ages = wh.rebuild(MP.dim_customer_age(customers, AS_OF), MP.D_KUNDENALTER, ["ID_Kundenalter"])
     locations = wh.rebuild(MP.dim_customer_location(customers), MP.D_KUNDENORT, ["ID_Kundenort"])
+    # Ages in whole years: a bounded dimension, broadcast without a count.
     fact = MP.fact_ledger_loans(_ledger(spark, data_dir), customers, F.broadcast(ages),
                                 broadcast_if_small(locations, MP.BROADCAST_ROWS), AS_OF)
     return RP.loan_durations_by_age(fact, ages)
