@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import exact_dedup, licenses, mixing, quality, secret_scan
+from lendwise.llm import byte_bpe, exact_dedup, licenses, mixing, passages, quality, secret_scan, token_files
+from lendwise.session import run_folder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +51,28 @@ def license_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     return exact_dedup.exact_duplicates(_documents(spark, data_dir))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded as token ids and decoded again, as digests."""
+    ranks = byte_bpe.read_ranks()
+    decoded = byte_bpe.decode(byte_bpe.encode(_documents(spark, data_dir), ranks), ranks)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the rest."""
+    kept = passages.remove_repeated_passages(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the corpus as token files, and lists what a reader finds in them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokens = token_files.tokenize(_documents(spark, data_dir), file.read())
+    folder = run_folder(spark, "tokens")
+    tokens.write.parquet(f"{folder}/staged")
+    token_files.write_tokens(spark.read.parquet(f"{folder}/staged"), f"{folder}/corpus")
+    return token_files.read_tokens(spark, f"{folder}/corpus").select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
