@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import byte_bpe, exact_dedup, licenses, mixing, passages, quality, secret_scan, token_files
+from lendwise.llm import byte_bpe, exact_dedup, licenses, mixing, passages, quality, secret_scan, simhash, token_files
 from lendwise.session import run_folder
 
 
@@ -76,3 +76,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_tokens(spark.read.parquet(f"{folder}/staged"), f"{folder}/corpus")
     return token_files.read_tokens(spark, f"{folder}/corpus").select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near duplicates."""
+    found = simhash.near_duplicates(_documents(spark, data_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
