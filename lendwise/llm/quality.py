@@ -127,3 +127,9 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     base = RULES["too_short"]() | RULES["repetitive"]()
     return joined.select("doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base.alias("base_failed"), (~base & ~F.col("host_failed")).alias("kept"))
+
+
+def passing_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` without those that the quality rules reject; of rows that share an id, all stay if one passes."""
+    kept = apply_quality_rules(docs, id_col, **options).where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["_id"]), "left_semi")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import byte_bpe, exact_dedup, licenses, mixing, passages, quality, secret_scan, simhash, token_files
+from lendwise.llm import byte_bpe, class_model, exact_dedup, licenses, mixing, passages, quality, secret_scan, simhash, token_files
 from lendwise.session import run_folder
 
 
@@ -82,3 +82,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(_documents(spark, data_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them, chosen by id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return class_model.score_documents(_documents(spark, data_dir), held_out)
