@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.stretches import StretchEncoder, packed_ids
 
+#: How byte-level tokenizers write a space in their vocabulary.
+_SPACE = "\u0120"
+
 #: Byte lengths of the four numbers that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -54,7 +57,14 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 0, id_col: str
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        encoder = StretchEncoder(lambda stretch: tokenizer.encode(stretch, add_special_tokens=False).ids)
+        merge = tokenizer.model.tokenize
+
+        def ids(stretch: str) -> list[int]:
+            if stretch.isascii() and stretch[1:].isalpha() and stretch[0] == " ":  # one word needs no splitting
+                return [token.id for token in merge(_SPACE + stretch[1:])]
+            return tokenizer.encode(stretch, add_special_tokens=False).ids
+
+        encoder = StretchEncoder(ids)
         return packed_ids(batches, encoder, np.array([end_id], "<u4").tobytes())
 
     return docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(
