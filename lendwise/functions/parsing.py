@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 SENTINELS = ("None", "nan", "NaN")
 
 # A whole number: optional minus, digits, optionally '.' followed only by zeros.
-WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?$"
+WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?\z"
 
 # Event times as the sender formats them.
-EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Date patterns tried in order for birth and ID-card dates: ISO first, then
 # day-first with '.', '/' or '-', then month-first.

@@ -357,7 +357,9 @@ def csv_encoding_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_detect_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file of the landing directory: its separator and record count."""
     files = LD.csv_files(_files(spark, data_dir))
-    return LD.detect_separators(LD.records(LD.decoded_text(files)))
+    found = LD.detect_separators(LD.records(LD.decoded_text(files)))
+    return files.select("path").join(found, "path", "left").select(
+        "path", "separator", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

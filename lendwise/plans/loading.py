@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,15 +26,15 @@ FAILED = "failed"
 
 
 def _column_names(header: list[str]) -> list[str]:
-    """Header texts as column names: empty ones become _c<i>, repeats get a suffix."""
-    names, seen = [], {}
+    """Header texts as column names: empty ones become _c<i>, repeats in any case get a suffix."""
+    names, seen = [], set()
     for i, h in enumerate(header):
-        name = h if h else f"_c{i}"
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}_{seen[name]}"
-        else:
-            seen[name] = 0
+        name = base = h or f"_c{i}"
+        repeat = 0
+        while name.lower() in seen:
+            repeat += 1
+            name = f"{base}_{repeat}"
+        seen.add(name.lower())
         names.append(name)
     return names
 
@@ -74,7 +75,7 @@ def load_directory(files: DataFrame, wh: Warehouse) -> DataFrame:
 
     Files of the same name form one table; a file with no separator or with
     a record of the wrong width fails and loads nothing, and the rest go on.
-    Tables are replaced on a rerun.  The driver only sees the list of files
+    If a table can't be written, its files fail too.  Tables are replaced on a rerun.  The driver only sees the list of files
     and their headers; the rows move from the scan to the table writes.
     """
     report, data = load_plan(files)
@@ -84,6 +85,7 @@ def load_directory(files: DataFrame, wh: Warehouse) -> DataFrame:
     tables: dict[str, list[tuple[str, list[str]]]] = {}
     for row in loaded.select("table_name", "path", "header").orderBy("table_name", "path").collect():
         tables.setdefault(row["table_name"], []).append((row["path"], list(row["header"] or [])))
+    failed = []
     for table, members in tables.items():
         frames = []
         for path, header in members:
@@ -94,8 +96,13 @@ def load_directory(files: DataFrame, wh: Warehouse) -> DataFrame:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f, allowMissingColumns=True)
-        wh.replace(out, table)
-    return report.drop("header")
+        try:
+            wh.replace(out, table)
+        except PySparkException:  # reported; the other tables are still loaded
+            failed.append(table)
+    lost = F.col("table_name").isin(failed) & (F.col("status") == LOADED)
+    return report.drop("header").withColumn("n_rows", F.when(lost, 0).otherwise(F.col("n_rows"))).withColumn(
+        "status", F.when(lost, FAILED).otherwise(F.col("status")))
 
 
 # --- staged transaction batches ---------------------------------------------
@@ -103,11 +110,12 @@ def load_directory(files: DataFrame, wh: Warehouse) -> DataFrame:
 EXPORT_COLUMNS = ["idx", *TRANSACTION_FIELDS]
 
 # CSV options that write every value quoted with RFC-style doubled quotes and
-# read them back exactly, spaces and empty values included.
+# read them back exactly, spaces and empty values included.  A null is written as
+# a private-use character, since an empty field has to stay empty.
 _CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true", "encoding": "UTF-8", "emptyValue": "", "nullValue": None,
+    "multiLine": "true", "encoding": "UTF-8", "emptyValue": "", "nullValue": "\ue000",
 }
 
 
@@ -115,7 +123,7 @@ def export_transactions(numbered: DataFrame, path: str) -> None:
     """Write an indexed batch (idx + the 11 decoded fields as text) as CSV."""
     writer = numbered.select(*EXPORT_COLUMNS).write.mode("overwrite")
     for k, v in _CSV_OPTIONS.items():
-        if v is not None and k != "multiLine":
+        if k != "multiLine":
             writer = writer.option(k, v)
     writer.csv(path)
 
@@ -125,7 +133,7 @@ def read_transaction_export(spark, path: str) -> DataFrame:
                           [T.StructField(n, T.StringType()) for n in TRANSACTION_FIELDS])
     reader = spark.read.schema(schema)
     for k, v in _CSV_OPTIONS.items():
-        if v is not None and k != "quoteAll":
+        if k != "quoteAll":
             reader = reader.option(k, v)
     return reader.csv(path)
 

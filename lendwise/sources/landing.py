@@ -11,7 +11,7 @@ blocks, so one large file is spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions import parsing as P
@@ -21,12 +21,11 @@ CP1252 = "cp1252"
 BOM = b"\xef\xbb\xbf"
 SEPARATORS = (";", ",")
 
-# Lines per block of the running sums over a file's lines.
-LINES_PER_BLOCK = 100_000
-
 # Stands in for a separator outside quotes while a record is split; it is a
 # control character that does not occur in text files.
 _FIELD_MARK = "\u001f"
+# Likewise for a line break inside quotes.
+_LINE_MARK = "\u001e"
 
 
 def _cp1252_high_range() -> tuple[str, str]:
@@ -86,25 +85,6 @@ def decoded_text(files: DataFrame, encoding: Column | None = None) -> DataFrame:
     return files.select("path", enc.alias("encoding"), text.alias("text"))
 
 
-def running_sum(df: DataFrame, group: list[str], order: str, value: str, out: str,
-                block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Inclusive running sum of ``value`` per ``group`` in ``order`` (a dense
-    0-based position), computed per block plus the blocks' carried totals so
-    that no single task has to hold a whole group."""
-    blk = "_rs_block"
-    staged = df.withColumn(blk, F.floor(F.col(order) / block))
-    within = Window.partitionBy(*group, blk).orderBy(order) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = staged.withColumn("_rs_local", F.sum(value).over(within))
-    totals = staged.groupBy(*group, blk).agg(F.sum(value).alias("_rs_total"))
-    carried = totals.withColumn("_rs_carry", F.coalesce(F.sum("_rs_total").over(
-        Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0))).drop("_rs_total")
-    return (staged.join(carried, [*group, blk])
-            .withColumn(out, F.col("_rs_carry") + F.col("_rs_local"))
-            .drop(blk, "_rs_local", "_rs_carry"))
-
-
 def _count(s: Column, ch: str) -> Column:
     return F.length(s) - F.length(F.replace(s, F.lit(ch), F.lit("")))
 
@@ -113,22 +93,16 @@ def records(texts: DataFrame) -> DataFrame:
     """Split each file's text into records: path, rec_no (1-based), record.
 
     A record ends at LF (or CRLF) outside double quotes; empty records after
-    the last non-empty one are dropped.
+    the last non-empty one are dropped.  A file is one row, so it is split
+    there, without a shuffle.
     """
-    lines = texts.select("path", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    lines = lines.withColumn("_q", _count(F.col("line"), '"').cast("long"))
-    lines = running_sum(lines, ["path"], "line_no", "_q", "_q_upto")
-    starts = ((F.col("_q_upto") - F.col("_q")) % 2 == 0).cast("long")
-    lines = lines.withColumn("_start", starts)
-    lines = running_sum(lines, ["path"], "line_no", "_start", "rec_no")
-    recs = (lines.groupBy("path", "rec_no")
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")))
-    text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    recs = recs.select("path", "rec_no", F.regexp_replace(text, "\r$", "").alias("record"))
-    last = (recs.where(F.col("record") != "").groupBy("path")
-            .agg(F.max("rec_no").alias("_last")))
-    return (recs.join(last, "path").where(F.col("rec_no") <= F.col("_last"))
-            .drop("_last"))
+    kept = F.array_join(F.transform(F.split("text", '"', -1), lambda s, i: F.when(
+        i % 2 == 1, F.replace(s, F.lit("\n"), F.lit(_LINE_MARK))).otherwise(s)), '"')
+    recs = texts.select("path", F.transform(F.split(kept, "\n", -1), lambda r: F.replace(
+        F.regexp_replace(r, "\r\\z", ""), F.lit(_LINE_MARK), F.lit("\n"))).alias("_recs"))
+    last = F.array_max(F.transform("_recs", lambda r, i: F.when(r != "", i + 1)))
+    return (recs.select("path", F.posexplode(F.slice("_recs", 1, F.coalesce(last, F.lit(0)))).alias("rec_no", "record"))
+            .withColumn("rec_no", (F.col("rec_no") + 1).cast("long")))
 
 
 def _segments(record: Column) -> Column:

@@ -53,7 +53,7 @@ class Warehouse:
         """Create an empty table with ``schema`` unless it exists; True if created."""
         if self.exists(table):
             return False
-        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
         return True
 
     def replace(self, df: DataFrame, table: str) -> DataFrame:
@@ -70,7 +70,7 @@ class Warehouse:
         """Write ``df`` only if the table is absent; True if it was written."""
         if self.exists(table):
             return False
-        df.write.mode("ignore").parquet(self.path(table))
+        df.write.mode("overwrite").parquet(self.path(table))  # a broken run can have left an empty folder
         return True
 
     def put_batch(self, df: DataFrame, table: str, batch: str) -> None:
