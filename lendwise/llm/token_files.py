@@ -82,7 +82,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_tokens(tokens: DataFrame, path: str) -> None:
-    """Writes rows (doc_id, ids) to ``path``; ``tokens`` is read twice, so it should be a stored table.
+    """Writes rows (doc_id, ids) to ``path``; ``tokens`` is read three times, so it should be a stored table.
 
     The ids by rank go to ``path``/ranks, the documents to ``path``/documents.
     Only the vocabulary, one row per token, passes through Spark's driver.
@@ -94,22 +94,26 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
     ranks = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start = TaskContext.get().partitionId(), 0
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for ids in batch.column("ids"):
-                numbers = ranks[np.frombuffer(ids.as_py(), "<u4")]
-                rows.append((start, len(numbers), *pack(numbers)))
-                start += len(numbers)
-            starts, sizes, control, data = zip(*rows) if rows else ((), (), (), ())
+            texts = [ranks[np.frombuffer(ids.as_py(), "<u4")] for ids in batch.column("ids")]
+            control, data = zip(*map(pack, texts)) if texts else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(rows), pa.int32()), batch.column("doc_id"), pa.array(starts, pa.int64()),
-                 pa.array(sizes, pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
-                ["part", "doc_id", "start", "n_tokens", "control", "data"])
+                [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+                ["doc_id", "n_tokens", "control", "data"])
 
-    tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").mapInArrow(
-        run, "part int, doc_id long, start long, n_tokens long, control binary, data binary").write.parquet(f"{path}/documents")
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, start = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = start + np.cumsum(batch.column("n_tokens").to_numpy())
+            starts = ends - batch.column("n_tokens").to_numpy()
+            start = int(ends[-1]) if len(ends) else start
+            yield batch.append_column("part", pa.array(np.full(len(ends), part, np.int32))).append_column("start", pa.array(starts))
+
+    # Packed ids are a third of the size, so documents are packed before they are put in order.
+    columns = "doc_id long, n_tokens long, control binary, data binary"
+    tokens.mapInArrow(packed, columns).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "control", "data").mapInArrow(
+        placed, f"{columns}, part int, start long").write.parquet(f"{path}/documents")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
