@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.stretches import StretchEncoder, packed_ids
+from lendwise.llm.stretches import StretchEncoder, is_word, packed_ids
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,7 +81,13 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _encoder(ranks: dict[bytes, int], pattern: str) -> StretchEncoder:
     split = regex.compile(pattern).findall
 
-    return StretchEncoder(lambda stretch: [i for piece in split(stretch) for i in merge(piece.encode(), ranks)])
+
+    def ids(stretch: str) -> list[int]:
+        if is_word(stretch):
+            return merge(stretch.encode(), ranks)
+        return [i for piece in split(stretch) for i in merge(piece.encode(), ranks)]
+
+    return StretchEncoder(ids)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

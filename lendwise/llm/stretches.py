@@ -25,6 +25,11 @@ REMEMBERED = 1_500_000
 _PART = 1 << 20
 
 
+def is_word(stretch: str) -> bool:
+    """True for a space and ASCII letters: the split pattern matches that as a whole."""
+    return stretch[0] == " " and stretch.isascii() and stretch[1:].isalpha()
+
+
 class _Known(dict):
     """Packed ids by stretch; a new stretch is encoded when it is asked for."""
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.stretches import StretchEncoder, packed_ids
+from lendwise.llm.stretches import StretchEncoder, is_word, packed_ids
 
 #: How byte-level tokenizers write a space in their vocabulary.
 _SPACE = "\u0120"
@@ -60,7 +60,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 0, id_col: str
         merge = tokenizer.model.tokenize
 
         def ids(stretch: str) -> list[int]:
-            if stretch.isascii() and stretch[1:].isalpha() and stretch[0] == " ":  # one word needs no splitting
+            if is_word(stretch):
                 return [token.id for token in merge(_SPACE + stretch[1:])]
             return tokenizer.encode(stretch, add_special_tokens=False).ids
 
