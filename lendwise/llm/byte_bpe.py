@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.stretches import StretchEncoder, is_word, packed_ids
+from lendwise.llm.stretches import is_word, kept_encoder, packed_ids
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,16 +78,16 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def _encoder(ranks: dict[bytes, int], pattern: str) -> StretchEncoder:
+def stretch_ids(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[str], list[int]]:
+    """Gives the token ids of a stretch of text."""
     split = regex.compile(pattern).findall
 
-
     def ids(stretch: str) -> list[int]:
         if is_word(stretch):
             return merge(stretch.encode(), ranks)
         return [i for piece in split(stretch) for i in merge(piece.encode(), ranks)]
 
-    return StretchEncoder(ids)
+    return ids
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -98,7 +98,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return packed_ids(batches, _encoder(ranks, PATTERN))
+        return packed_ids(batches, kept_encoder(ranks, lambda: stretch_ids(ranks)))
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(run, f"doc_id {kind}, ids binary")

@@ -1,9 +1,9 @@
 """Encoding texts stretch by stretch, each distinct stretch once.
 
 Byte-level BPE first splits a text by a pattern that always starts a new match
-at a single space before a word, and at a mark that ends a word.  So a text can
-be cut there, and the same stretches, mostly a space and a word, come again and
-again.
+at a single space before a word, and wherever a run of letters ends.  So a text
+can be cut there, and the same stretches, mostly a space and a word, come again
+and again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
-_STRETCH = re.compile(rf" ?[A-Za-z]+(?=[,.;:!?\s])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_STRETCH = re.compile(rf" ?[A-Za-z]+(?![A-Za-z\x80-\U0010ffff])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 _WORD_START = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 
 #: Distinct stretches that a Python worker remembers.
@@ -26,8 +26,8 @@ _PART = 1 << 20
 
 
 def is_word(stretch: str) -> bool:
-    """True for a space and ASCII letters: the split pattern matches that as a whole."""
-    return stretch[0] == " " and stretch.isascii() and stretch[1:].isalpha()
+    """True for letters with or without a space ahead: the split pattern matches that as a whole."""
+    return stretch.isalpha() or (stretch[0] == " " and stretch[1:].isalpha())
 
 
 class _Known(dict):
@@ -60,6 +60,20 @@ class StretchEncoder:
         return b"".join(packed)
 
 
+_kept: list[tuple[object, StretchEncoder]] = []
+
+
+def kept_encoder(vocabulary: object, encode: Callable[[], Callable[[str], Sequence[int]]]) -> StretchEncoder:
+    """The encoder of a vocabulary, which ``encode`` makes if it is not the one used last.
+
+    Spark runs many tasks in one Python worker, so later tasks start with the
+    stretches that earlier ones have encoded.
+    """
+    if not _kept or _kept[0][0] != vocabulary:
+        _kept[:] = [(vocabulary, StretchEncoder(encode()))]
+    return _kept[0][1]
+
+
 def packed_ids(batches: Iterator[pa.RecordBatch], encoder: StretchEncoder, end: bytes = b"") -> Iterator[pa.RecordBatch]:
     """Batches (id, text) as (id, ids); ``end`` follows the ids of every text."""
     for batch in batches:

@@ -9,7 +9,7 @@ of a document at once.  Files are Parquet, in ascending order of document ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.stretches import StretchEncoder, is_word, packed_ids
+from lendwise.llm.stretches import is_word, kept_encoder, packed_ids
 
-#: How byte-level tokenizers write a space in their vocabulary.
-_SPACE = "\u0120"
+#: How byte-level tokenizers write the bytes: printed Latin-1 characters as they are, the others from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_WRITTEN = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 #: Byte lengths of the four numbers that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -44,6 +45,22 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return raw.view("<u4").ravel()
 
 
+def stretch_ids(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Gives the token ids of a stretch of text by the tokenizers library."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    merge = tokenizer.model.tokenize
+
+    def ids(stretch: str) -> list[int]:
+        if is_word(stretch):
+            return [token.id for token in merge(stretch.encode().decode("latin-1").translate(_WRITTEN))]
+        return tokenizer.encode(stretch, add_special_tokens=False).ids
+
+    return ids
+
+
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 0, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """One row (doc_id, ids) per row of ``docs``: packed ids, ``end_id`` last.
@@ -53,18 +70,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 0, id_col: str
     other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        merge = tokenizer.model.tokenize
-
-        def ids(stretch: str) -> list[int]:
-            if is_word(stretch):
-                return [token.id for token in merge(_SPACE + stretch[1:])]
-            return tokenizer.encode(stretch, add_special_tokens=False).ids
-
-        encoder = StretchEncoder(ids)
+        encoder = kept_encoder(tokenizer_json, lambda: stretch_ids(tokenizer_json))
         return packed_ids(batches, encoder, np.array([end_id], "<u4").tobytes())
 
     return docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(
