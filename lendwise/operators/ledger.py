@@ -46,9 +46,21 @@ def ledger_events(transactions: DataFrame) -> DataFrame:
 BLOCK_OFFSETS = 100_000
 
 
-def _pair_by_block(events: DataFrame, open_at_start: DataFrame | None,
-                   block_offsets: int) -> DataFrame:
-    """Pairing for hot keys, spread over blocks of offsets.
+PAIR_COLUMNS = ["n_open0", "is_loan", "first_event", "stuck", "status", "n_open", "closed_by",
+                "closes_earlier"]
+
+
+def pair(events: DataFrame, open_at_start: DataFrame | None = None,
+         block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
+    """Pair events per key in arrival order.
+
+    Events may hold repeated captures of a record (same partition and
+    offset); each counts once.  ``open_at_start`` optionally gives, per key
+    (ID_Kunde, ID_Exemplar), the number of loans already open before the
+    first event (column ``n_open0``).  Adds to every event: ``is_loan``,
+    ``stuck``, ``status`` (returns only), ``n_open`` (open loans just before
+    a return), ``closed_by`` (a loan's return time), ``first_event`` and
+    ``closes_earlier`` (a return that closes a loan opened before the events).
 
     The events are shuffled by key and block.  Within a block the
     window functions see the block's events; what crosses a block boundary
@@ -56,6 +68,7 @@ def _pair_by_block(events: DataFrame, open_at_start: DataFrame | None,
     closed returns so far) comes from per-block summary rows, combined with
     windows over the blocks of each key.
     """
+    out = [*events.columns, *PAIR_COLUMNS]
     block = [*KEY, "partition", "_blk"]
     blocks_in_order = ["partition", "_blk"]
     ev = (events.withColumn("_blk", F.floor(F.col("offset") / block_offsets))
@@ -133,93 +146,7 @@ def _pair_by_block(events: DataFrame, open_at_start: DataFrame | None,
             .withColumn("closed_by", F.when(
                 F.col("is_loan") & (next_is_loan == F.lit(False)) & ~F.col("stuck"), next_datum))
             .withColumn("closes_earlier", (F.col("status") == CLOSED) & F.col("first_event"))
-            .drop("_blk", "_lag", "_lead", "_lead_datum", "_prev_last", "_next_first",
-                  "_next_first_datum", "_ss", "_ls", "_lclose", "_lc", "_ll", "_cs", "_cl", "_cc",
-                  "prev_loan"))
-
-
-def _pair_by_key(events: DataFrame, open_at_start: DataFrame | None) -> DataFrame:
-    """Pairing with one window partition per key: one shuffle of the events."""
-    # Repeated captures of a record carry the same customer and copy, so they
-    # are dropped inside the key partitioning the windows need anyway.
-    events = events.repartition(*KEY).dropDuplicates([*KEY, *ARRIVAL])
-    if open_at_start is not None:
-        events = events.join(open_at_start.select(*KEY, "n_open0"), KEY, "left")
-    else:
-        events = events.withColumn("n_open0", F.lit(None).cast("long"))
-    events = events.withColumn("n_open0", F.coalesce("n_open0", F.lit(0)).cast("long"))
-    n0 = F.col("n_open0")
-    w = Window.partitionBy(*KEY).orderBy(*ARRIVAL)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_loan = F.col("Aktion") == LOAN
-    first = F.lag("offset").over(w).isNull()
-    prev_loan = F.when(first, n0 >= 1).otherwise(F.lag(is_loan).over(w))
-    staged = (events
-              .withColumn("is_loan", is_loan)
-              .withColumn("prev_loan", prev_loan)
-              .withColumn("first_event", first))
-    starts_stuck = (F.col("is_loan") & F.col("prev_loan")).cast("int")
-    staged = staged.withColumn(
-        "stuck", (F.max(starts_stuck).over(upto) == 1) | (n0 >= 2))
-    status = (F.when(F.col("is_loan"), F.lit(None).cast("string"))
-              .when(F.col("stuck"), F.lit(AMBIGUOUS))
-              .when(F.col("prev_loan"), F.lit(CLOSED))
-              .otherwise(F.lit(ORPHAN)))
-    staged = staged.withColumn("status", status)
-    loans_so_far = F.sum(F.col("is_loan").cast("long")).over(upto)
-    closed_so_far = F.sum((F.col("status") == CLOSED).cast("long")).over(upto)
-    next_is_return = F.lead("is_loan").over(w) == F.lit(False)
-    return (staged
-            .withColumn("n_open", F.when(
-                F.col("status") == AMBIGUOUS, n0 + loans_so_far - closed_so_far)
-                .when(F.col("status") == ORPHAN, F.lit(0)).cast("long"))
-            .withColumn("closed_by", F.when(
-                F.col("is_loan") & next_is_return & ~F.col("stuck"),
-                F.lead("Datum").over(w)))
-            .withColumn("closes_earlier",
-                        (F.col("status") == CLOSED) & F.col("first_event"))
-            .drop("prev_loan"))
-
-
-# A key with more events than this is paired in blocks; the list of such keys
-# has at most (number of events / this) rows, which bounds its broadcast.
-HOT_KEY_EVENTS = 1_000_000
-
-PAIR_COLUMNS = ["n_open0", "is_loan", "first_event", "stuck", "status", "n_open", "closed_by",
-                "closes_earlier"]
-
-
-def pair(events: DataFrame, open_at_start: DataFrame | None = None,
-         block_offsets: int = BLOCK_OFFSETS, hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
-    """Pair events per key in arrival order.
-
-    Events may hold repeated captures of a record (same partition and
-    offset); each counts once.  ``open_at_start`` optionally gives, per key
-    (ID_Kunde, ID_Exemplar), the number of loans already open before the
-    first event (column ``n_open0``).  Adds to every event: ``is_loan``,
-    ``stuck``, ``status`` (returns only), ``n_open`` (open loans just before
-    a return), ``closed_by`` (a loan's return time), ``first_event`` and
-    ``closes_earlier`` (a return that closes a loan opened before the events).
-
-    Keys are counted first (a partial aggregation).  Keys with at most
-    ``hot_key_events`` events are paired with one window partition per key,
-    which costs a single shuffle; the few hot keys above it are paired in
-    blocks of ``block_offsets`` offsets, so no task holds a whole hot key.
-    """
-    out = [*events.columns, *PAIR_COLUMNS]
-    counts = events.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
-    # At most (events / hot_key_events) keys can pass the threshold, so the
-    # list is small by construction; it goes to the driver once and back out
-    # as a broadcast.
-    hot_keys = [tuple(r) for r in counts.where(F.col("_n") > hot_key_events)
-                .select(*KEY).collect()]
-    if not hot_keys:
-        return _pair_by_key(events, open_at_start).select(*out)
-    schema = events.select(*KEY).schema
-    hot = F.broadcast(events.sparkSession.createDataFrame(hot_keys, schema))
-    normal = _pair_by_key(events.join(hot, KEY, "left_anti"), open_at_start)
-    heavy = _pair_by_block(events.join(hot, KEY, "left_semi"), open_at_start, block_offsets)
-    return normal.select(*out).unionByName(heavy.select(*out))
+            .select(*out))
 
 
 def ledger_rows(paired: DataFrame) -> DataFrame:

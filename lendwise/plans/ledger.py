@@ -34,8 +34,7 @@ def write_ledger(wh: Warehouse, ledger: DataFrame) -> DataFrame:
 
 
 def upsert(snapshot: DataFrame, transactions: DataFrame,
-           block_offsets: int = L.BLOCK_OFFSETS,
-           hot_key_events: int = L.HOT_KEY_EVENTS) -> DataFrame:
+           block_offsets: int = L.BLOCK_OFFSETS) -> DataFrame:
     """Merge new transactions into a persisted ledger.
 
     Each (customer, copy) starts with the snapshot's open rows as open loans;
@@ -47,7 +46,7 @@ def upsert(snapshot: DataFrame, transactions: DataFrame,
     open0 = (open_rows.groupBy(F.col("KundenID").alias("ID_Kunde"),
                                F.col("ExemplarID").alias("ID_Exemplar"))
              .agg(F.count(F.lit(1)).alias("n_open0")))
-    paired = L.pair(L.ledger_events(transactions), open0, block_offsets, hot_key_events)
+    paired = L.pair(L.ledger_events(transactions), open0, block_offsets)
     # A return that closes a loan opened before the events closes the key's
     # single open snapshot row.
     closing = (paired.where(F.col("closes_earlier"))

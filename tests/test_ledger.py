@@ -65,11 +65,10 @@ def _sequences(patterns):
     return seqs
 
 
-def _check(spark, patterns, block_offsets=L.BLOCK_OFFSETS, hot_key_events=L.HOT_KEY_EVENTS):
+def _check(spark, patterns, block_offsets=L.BLOCK_OFFSETS):
     seqs = _sequences(patterns)
     loans, anomalies, _ = sequential_model(seqs)
-    paired = L.pair(_events(spark, seqs), block_offsets=block_offsets,
-                    hot_key_events=hot_key_events)
+    paired = L.pair(_events(spark, seqs), block_offsets=block_offsets)
     got_loans = sorted((r.KundenID, r.ExemplarID, r.offset, r.Ausleihdatum, r.Rueckgabedatum)
                        for r in L.ledger_rows(paired).collect())
     want_loans = sorted((k[0], k[1], o, w, r) for k, o, w, r in loans)
@@ -84,21 +83,19 @@ def test_documented_sequences(spark):
     _check(spark, ["L", "LR", "R", "RL", "LRR", "LRL", "LRLR", "LLRR"])
 
 
-@pytest.mark.parametrize("block_offsets,hot_key_events", [
-    (L.BLOCK_OFFSETS, L.HOT_KEY_EVENTS), (L.BLOCK_OFFSETS, 0), (1, 0), (2, 0), (3, 3)])
-def test_every_sequence_up_to_length_seven(spark, block_offsets, hot_key_events):
-    # A low hot-key threshold sends keys through the blocked pairing, and
-    # small blocks cut each key into many blocks, so the state carried
-    # between blocks is exercised as much as the in-block windows.
+@pytest.mark.parametrize("block_offsets", [1, 2, 3, L.BLOCK_OFFSETS])
+def test_every_sequence_up_to_length_seven(spark, block_offsets):
+    # Small blocks cut each key into many, so the state carried between
+    # blocks is exercised as much as the windows inside them.
     patterns = ["".join(p) for n in range(1, 8) for p in itertools.product("LR", repeat=n)]
-    _check(spark, patterns, block_offsets, hot_key_events)
+    _check(spark, patterns, block_offsets)
 
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.text(alphabet="LR", min_size=1, max_size=12), min_size=1, max_size=6),
-       st.sampled_from([1, 2, 5, L.BLOCK_OFFSETS]), st.sampled_from([0, 4, L.HOT_KEY_EVENTS]))
-def test_random_sequences(spark, patterns, block_offsets, hot_key_events):
-    _check(spark, patterns, block_offsets, hot_key_events)
+       st.sampled_from([1, 2, 5, L.BLOCK_OFFSETS]))
+def test_random_sequences(spark, patterns, block_offsets):
+    _check(spark, patterns, block_offsets)
 
 
 def test_ledger_ids_follow_arrival_and_null_keys_are_skipped(spark):
@@ -111,8 +108,8 @@ def test_ledger_ids_follow_arrival_and_null_keys_are_skipped(spark):
     assert [(r.LeihID, r.KundenID, r.Fernleihe) for r in ledger] == [(1, 2, None), (2, 1, True)]
 
 
-@pytest.mark.parametrize("block_offsets,hot_key_events", [(L.BLOCK_OFFSETS, L.HOT_KEY_EVENTS), (1, 0)])
-def test_upsert_closes_single_open_snapshot_loans(spark, block_offsets, hot_key_events):
+@pytest.mark.parametrize("block_offsets", [L.BLOCK_OFFSETS, 1])
+def test_upsert_closes_single_open_snapshot_loans(spark, block_offsets):
     snapshot = spark.createDataFrame([
         (1, 1, 10, BASE - dt.timedelta(days=9), None, None, None, True),
         (2, 2, 20, BASE - dt.timedelta(days=9), None, None, None, False),
@@ -125,7 +122,7 @@ def test_upsert_closes_single_open_snapshot_loans(spark, block_offsets, hot_key_
             (3, 30): [(3, ("R", BASE)), (4, ("L", BASE + dt.timedelta(days=2))),
                       (5, ("R", BASE + dt.timedelta(days=3)))]}
     merged = {r.LeihID: r for r in
-              LP.upsert(snapshot, _events(spark, seqs), block_offsets, hot_key_events).collect()}
+              LP.upsert(snapshot, _events(spark, seqs), block_offsets).collect()}
     assert merged[1].Rueckgabedatum == BASE
     assert merged[2].Rueckgabedatum is None and merged[3].Rueckgabedatum is None
     assert merged[4].Rueckgabedatum == BASE - dt.timedelta(days=6)
