@@ -19,7 +19,7 @@ from lendwise.operators import intervals as I
 from lendwise.operators import records as R
 from lendwise.operators.numbering import dense_ids
 from lendwise.operators.relational import broadcast_if_small
-from lendwise.plans import core, ledger as LP, loading as LO, mart as MP, quality as Q
+from lendwise.plans import core, customers as CM, ledger as LP, lending as LN, loading as LO, mart as MP, quality as Q
 from lendwise.plans import ratings as RV, reports as RP
 from lendwise.sources import landing as LD, tables as TB, topics as TP
 from lendwise.sources.warehouse import Warehouse
@@ -161,6 +161,13 @@ def core_fee_payments(spark: SparkSession, data_dir: str, wh: Warehouse | None =
     return wh.replace(core.fee_payments(new), core.BEITRAGSZAHLUNG)
 
 
+def customer_master(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """One current row per customer number; also writes the id map and the rows without a number."""
+    wh = _warehouse(spark, wh, "customer_master")
+    new = C.clean_new_customers(R.accepted(_decoded(spark, data_dir), S.NEW_CUSTOMERS), keep=core.ARRIVAL_ORDER)
+    return CM.write_master(wh, C.clean_existing_customers(_read(spark, data_dir, TB.CUSTOMER_FILE)), new)
+
+
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_customers(_customers(spark, data_dir))
 
@@ -215,24 +222,39 @@ def concurrent_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.concurrent_loans(_ledger(spark, data_dir))
 
 
+def overdue_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open loans past their due date, with each customer's count."""
+    return LN.overdue_loans(_ledger(spark, data_dir), _read(spark, data_dir, TB.LOAN_PERIODS), LN.DEFAULT_DAY)
+
+
+def dunning_run(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Raises the dunning level of overdue loans, and returns one notice per customer."""
+    wh = _warehouse(spark, wh, "dunning_run")
+    return LN.dunning_run(wh, _ledger(spark, data_dir), _read(spark, data_dir, TB.LOAN_PERIODS), LN.DEFAULT_DAY)
+
+
+def availability_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and genre: stock copies, and how many of them were on loan."""
+    return LN.availability_history(_stock(spark, data_dir), _ledger(spark, data_dir))
+
+
 def ledger_loan_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.ledger_loan_durations(_ledger(spark, data_dir))
 
 
 # --- mart -----------------------------------------------------------------
 
-def _events(spark, data_dir, wh):
-    return wh.replace(core.loan_events(_transactions(spark, data_dir)), core.LEIHE)
+def _events(spark, data_dir):
+    """Loan and return events without ids, which the mart has no use for."""
+    return core.routed_events(_transactions(spark, data_dir))
 
 
-def self_join_loans(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
-    wh = _warehouse(spark, wh, "self_join_loans")
-    return MP.self_join_loans(_events(spark, data_dir, wh))
+def self_join_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MP.self_join_loans(_events(spark, data_dir))
 
 
-def collapse_loans(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
-    wh = _warehouse(spark, wh, "collapse_loans")
-    return MP.collapse_loans(_events(spark, data_dir, wh))
+def collapse_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MP.collapse_loans(_events(spark, data_dir))
 
 
 def dim_book(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
@@ -263,7 +285,7 @@ def dim_customer_location(spark: SparkSession, data_dir: str,
 
 def dim_date(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     wh = _warehouse(spark, wh, "dim_date")
-    return wh.rebuild(MP.dim_date(_events(spark, data_dir, wh)), MP.D_DATUM, ["ID_Datum"])
+    return wh.rebuild(MP.dim_date(_events(spark, data_dir)), MP.D_DATUM, ["ID_Datum"])
 
 
 def dim_date_calendar(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
@@ -280,7 +302,7 @@ def build_mart(spark: SparkSession, data_dir: str, wh: Warehouse | None = None,
     books = wh.replace(core.books(stock, authors), core.BUCH)
     copies = wh.replace(core.copies(stock), core.EXEMPLARE)
     customers = _kunde(spark, data_dir, wh)
-    events = _events(spark, data_dir, wh)
+    events = _events(spark, data_dir)
     return MP.rebuild_mart(wh, copies, books, customers, events, as_of)
 
 

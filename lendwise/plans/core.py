@@ -81,18 +81,21 @@ def books(stock_clean: DataFrame, authors_table: DataFrame) -> DataFrame:
             .distinct())
 
 
-def loan_events(transactions_clean: DataFrame) -> DataFrame:
-    """Leihe: one row per loan or return, its time routed to the matching column,
-    ids from 0 in arrival order (timestamp, partition, offset)."""
+def routed_events(transactions_clean: DataFrame) -> DataFrame:
+    """One row per loan or return, its time routed to the matching column, without ids."""
     moves = transactions_clean.where(F.col("Aktion").isin(S.LOAN, S.RETURN))
-    routed = moves.select(
+    return moves.select(
         "ID_Kunde", "ID_Exemplar",
         F.when(F.col("Aktion") == S.LOAN, F.col("Datum")).alias("Ausleihdatum"),
         F.when(F.col("Aktion") == S.RETURN, F.col("Datum")).alias("Rueckgabedatum"),
         F.lit(None).cast("int").alias("Verlaengerungsstatus"),
         F.lit(None).cast("int").alias("Mahnstatus"),
         "Fernleihe", "timestamp", "partition", "offset")
-    numbered = dense_ids(routed, ARRIVAL_ORDER, "ID_Leihe", start=0)
+
+
+def loan_events(transactions_clean: DataFrame) -> DataFrame:
+    """Leihe: the routed events with ids from 0 in arrival order (timestamp, partition, offset)."""
+    numbered = dense_ids(routed_events(transactions_clean), ARRIVAL_ORDER, "ID_Leihe", start=0)
     return numbered.select("ID_Leihe", *[f.name for f in S.LOAN_EVENT.fields if f.name != "ID_Leihe"],
                            "partition", "offset")
 

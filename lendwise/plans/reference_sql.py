@@ -10,6 +10,8 @@ out in SQL.
 
 from __future__ import annotations
 
+from lendwise.plans.lending import AVAILABILITY_HISTORY_SQL, DUNNING_RUN_SQL, OVERDUE_LOANS_SQL
+
 SENTINELS = "('None', 'nan', 'NaN')"
 AS_OF = "TIMESTAMP '2024-10-19 00:00:00'"
 
@@ -721,6 +723,9 @@ ORACLE_SQL = {
     "loan_ledger": LOAN_LEDGER_SQL,
     "ledger_upsert": LEDGER_UPSERT_SQL,
     "return_anomalies": RETURN_ANOMALIES_SQL,
+    "overdue_loans": OVERDUE_LOANS_SQL,
+    "dunning_run": DUNNING_RUN_SQL,
+    "availability_history": AVAILABILITY_HISTORY_SQL,
     "open_loans": OPEN_LOANS_SQL,
     "count_open_loans": COUNT_OPEN_LOANS_SQL,
     "available_copies": AVAILABLE_COPIES_SQL,

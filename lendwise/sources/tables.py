@@ -10,6 +10,7 @@ STOCK_FILE = "stock_file"
 CUSTOMER_FILE = "customer_file"
 LEDGER_SNAPSHOT = "ledger_snapshot"
 LANDING_FILES = "landing_files"
+LOAN_PERIODS = "loan_periods"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ("topic_log", "stock_file", "customer_file", "ledger_snapshot", "landing_files")
+INPUT_TABLES = ("topic_log", "stock_file", "customer_file", "ledger_snapshot", "loan_periods", "landing_files")
 
 
 def _norm(v):

@@ -65,3 +65,53 @@ def test_numbers_and_times_followed_by_a_line_break_are_rejected(spark):
     row = spark.createDataFrame([("12\n", "12.0")], "a string, b string").select(
         P.whole_number(F.col("a")).alias("a"), P.whole_number(F.col("b")).alias("b")).first()
     assert (row["a"], row["b"]) == (None, 12)
+
+
+def test_streamed_ledger_equals_the_batch_for_any_split(spark, warehouse):
+    """Loans are closed across batches, a key with two open loans stays stuck, and a replay changes nothing."""
+    from lendwise.plans.ledger import build_ledger
+    from lendwise.operators import records as R
+    # Made-up events: customer and copy, then L for a loan and R for a return.
+    events = ["1L", "2L", "2R", "1R", "3R", "4L", "4L", "4R", "1L", "2L", "5L", "1R", "5L", "5R", "2R"]
+    rows = [(k[:1].encode(), f"{'Leihe' if k[1] == 'L' else 'Rückgabe'}; 2025-01-{n + 1:02} 10:00:00; False; {k[0]}; {k[0]}; T; A; 1990; "
+             "Roman; k; z".encode(), S.TRANSACTIONS, 0, n, dt.datetime(2025, 1, 3) + dt.timedelta(minutes=n), 0)
+            for n, k in enumerate(events)]
+    log = spark.createDataFrame(rows, S.TOPIC_RECORD)
+    nothing = stream_jobs._open_loans(spark.createDataFrame([], S.LEDGER))
+    for number, (a, b) in enumerate([(0, 6), (0, 6), (6, 7), (7, 11), (7, 11), (11, 15)]):
+        batch = log.where(F.col("offset").between(a, b - 1))
+        stream_jobs._advance_ledger(batch, warehouse, [0, 0, 1, 2, 2, 3][number], nothing)
+    columns = ["LeihID", "KundenID", "Ausleihdatum", "Rueckgabedatum", "offset"]
+    streamed = stream_jobs.ledger_from_log(warehouse.read(stream_jobs.LEDGER_LOG))
+    batch = build_ledger(core.transactions(R.decoded_records(log)))
+    assert sorted(map(str, streamed.select(*columns).collect())) == sorted(map(str, batch.select(*columns).collect()))
+
+
+def test_a_repeated_dunning_run_raises_no_level_twice(spark, warehouse):
+    from lendwise.plans import lending
+    day = dt.datetime(2024, 9, 1)
+    ledger = spark.createDataFrame([(1, 7, 1, day, None, None, None, False), (2, 7, 2, day, None, None, 2, False),
+                                    (3, 8, 3, day, day, None, 1, False)], S.LEDGER)
+    periods = spark.createDataFrame([(1, 1, 0, day.date()), (2, 2, 0, day.date()), (3, 3, 0, day.date())],
+                                    "FristID long, LeihID long, Verlaengerung int, Faellig_am date")
+    for source in (ledger, None):
+        notices = lending.dunning_run(warehouse, source or warehouse.read(lending.LEDGER_TABLE), periods, "2024-10-19")
+        assert [tuple(r) for r in notices.collect()] == [(7, 2, day.date(), 3)]
+        levels = {r["LeihID"]: r["Mahnstatus"] for r in warehouse.read(lending.LEDGER_TABLE).collect()}
+        assert levels == {1: 1, 2: 3, 3: 1}
+
+
+def test_the_newest_record_gives_a_customer_s_details(spark, warehouse):
+    from lendwise.plans import customers
+    # Made-up customers: number, id and surname, then arrival for streamed rows.
+    def rows(values, extra=""):
+        df = spark.createDataFrame(values, f"Kundennr long, ID_Kunde long, Nachname string{extra}")
+        missing = [c for c in customers.DETAILS if c != "Nachname"]
+        return df.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
+    file = rows([(1, 10, "Alt"), (1, 9, "Alt"), (2, 20, "Datei"), (None, 30, "Ohne")])
+    at = dt.datetime(2025, 1, 1)
+    new = rows([(1, 12, None, at, 1, 5), (1, 11, "Davor", at, 1, 4)], ", timestamp timestamp, partition int, offset long")
+    master = customers.write_master(warehouse, file, new).select("Kundennr", "ID_Kunde", "n_rows", "Nachname")
+    assert sorted(map(tuple, master.collect())) == [(1, 9, 4, None), (2, 20, 1, "Datei")]
+    assert sorted(map(tuple, warehouse.read(customers.ID_MAP).collect())) == [(9, 9), (10, 9), (11, 9), (12, 9), (20, 20)]
+    assert warehouse.read(customers.UNNUMBERED).count() == 1
