@@ -26,6 +26,7 @@ from lendwise.sources.warehouse import Warehouse
 
 AS_OF = MP.DEFAULT_AS_OF
 QUARANTINE = "Quarantaene"
+DELIVERY_REPORT = "Zustellbericht"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -431,7 +432,7 @@ def publish_transactions(spark: SparkSession, data_dir: str, wh: Warehouse | Non
     wh = _warehouse(spark, wh, "publish_transactions")
     messages = TP.transaction_messages(_ledger(spark, data_dir), _stock(spark, data_dir))
     folder = wh.path("topics")
-    TP.publish(messages, folder, partitions, order=["time"])
+    wh.replace(TP.publish(messages, folder, partitions, order=["time"]), DELIVERY_REPORT)
     return TP.read_topic(spark, folder, S.TRANSACTIONS)
 
 
@@ -442,5 +443,5 @@ def publish_ratings(spark: SparkSession, data_dir: str, wh: Warehouse | None = N
     scanned = LD.scan_ratings(_files(spark, data_dir), ("/Bewertung.csv",))
     chosen = RV.rating_variants(scanned).where(F.col("variant") == variant)
     folder = wh.path("topics")
-    TP.publish(TP.rating_messages(chosen), folder, partitions)
+    wh.replace(TP.publish(TP.rating_messages(chosen), folder, partitions), DELIVERY_REPORT)
     return TP.read_topic(spark, folder, S.RATINGS)

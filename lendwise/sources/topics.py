@@ -8,10 +8,11 @@ in one partition, and numbers them in time order inside that partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.messages import encode_value
+from lendwise.operators.numbering import dense_ids
 from lendwise.schemas import LOAN, RATINGS, RETURN, TRANSACTIONS
 
 CATALOGUE_FIELDS = ("Titel", "Autor", "Jahr", "Art", "Kennung", "Zugriffsort")
@@ -68,24 +69,28 @@ def publish(messages: DataFrame, folder: str, partitions: int,
 
     The partition is a hash of the key, so one key's messages stay in one
     partition; inside a partition offsets follow ``order`` (then key and
-    value, for a stable numbering).  The report is read back from the folder:
-    one row per topic partition with the delivered count and the failures
-    (messages without a value).
+    value, for a stable numbering).  All messages are numbered at once, in as
+    many tasks as their volume needs.  The report compares what was sent with
+    what a reader finds in the folder, which should hold no earlier messages
+    of the topic: one row per partition with delivered and failed messages.
     """
     order = order or []
     part = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int")
-    keyed = messages.withColumn("partition", part)
-    w = Window.partitionBy("partition").orderBy(*order, "key", "value")
-    records = (keyed.withColumn("offset", F.row_number().over(w) - 1)
+    numbered = dense_ids(messages.withColumn("partition", part), ["partition", *order, "key", "value"], "_rank")
+    per_partition = numbered.groupBy("topic", "partition").agg(
+        F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_sent"))
+    # One row per topic partition: a bounded side for the broadcasts.
+    records = (numbered.join(F.broadcast(per_partition), ["topic", "partition"])
                .select(F.col("key").cast("binary").alias("key"),
                        F.col("value").cast("binary").alias("value"),
-                       "topic", "partition", "offset",
+                       "topic", "partition", (F.col("_rank") - F.col("_first")).alias("offset"),
                        *([F.col(order[0]).alias("event_time")] if order else [])))
     records.write.mode("append").partitionBy("topic").parquet(folder)
-    written = messages.sparkSession.read.parquet(folder)
-    return (written.groupBy("topic", "partition")
-            .agg(F.count_if(F.col("value").isNotNull()).alias("delivered"),
-                 F.count_if(F.col("value").isNull()).alias("failed")))
+    found = (messages.sparkSession.read.parquet(folder).groupBy("topic", "partition")
+             .agg(F.count("value").alias("_found")))
+    delivered = F.coalesce("_found", F.lit(0))
+    return per_partition.join(found, ["topic", "partition"], "left").select(
+        "topic", "partition", delivered.alias("delivered"), (F.col("_sent") - delivered).alias("failed"))
 
 
 def read_topic(spark, folder: str, topic: str) -> DataFrame:

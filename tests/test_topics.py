@@ -39,3 +39,13 @@ def test_transaction_messages_and_partitions(spark, warehouse):
     per_key = (spark.read.parquet(folder).groupBy("key")
                .agg(F.countDistinct("partition").alias("n")).collect())
     assert all(r.n == 1 for r in per_key)
+    for part in {r.partition for r in report}:
+        rows = spark.read.parquet(folder).where(F.col("partition") == part).orderBy("offset").collect()
+        assert [r["offset"] for r in rows] == list(range(len(rows)))
+        assert [r["event_time"] for r in rows] == sorted(r["event_time"] for r in rows)
+
+
+def test_an_undelivered_message_is_reported(spark, warehouse):
+    messages = spark.createDataFrame([("t", "a", "x"), ("t", "b", None)], "topic string, key string, value string")
+    report = TP.publish(messages, warehouse.path("topics"), 1).collect()
+    assert [(r.delivered, r.failed) for r in report] == [(1, 1)]
