@@ -50,3 +50,14 @@ def test_the_class_model_beats_single_words_on_held_out_texts(spark):
         assert math.isclose(r["base_score"], sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
     held = [r for r in found if r["held_out"] and r["n_tokens"] > 100]
     assert sum(r["score"] for r in held) > 0.85 * sum(r["base_score"] for r in held)
+
+
+def test_rare_words_get_classes_too(spark):
+    # Nearly all words are rare beside one frequent filler, and only their kind tells which word comes next.
+    draw = random.Random(9)
+    kinds = [[f"{k}{i}" for i in range(400)] for k in "pqr"]
+    docs = [(d, " ".join(draw.choice(kinds[i % 3]) for i in range(60))) for d in range(300)] + [(300 + d, "the " * 20_000) for d in range(240)]
+    found = class_model.score_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 5 == 0,
+                                        classes=6, sweeps=8, part_words=200).where("held_out and doc_id < 300").collect()
+    # Without classes each of the 1,200 words is as likely as the next; with them, one of 400.
+    assert sum(r["score"] for r in found) > -math.log10(800) * sum(r["n_tokens"] for r in found)
