@@ -4,7 +4,8 @@ Three patterns find assignments, access keys and hex strings.  Any other long
 token is put through a battery of three tests against the hypothesis that it
 is ordinary text: evenness of its alphabet (chi-squared), runs of character
 classes, and correlation between neighbouring characters.  Expected values
-follow the token's length and its encoding.  A false-discovery control over
+follow the token's length and its encoding, and the three results are combined
+into one p-value.  A false-discovery control over
 the whole corpus, separate for each encoding and length band, then decides
 which tokens are reported as ``random``.
 """
@@ -25,8 +26,10 @@ PATTERNS = {
 TOKEN = r"[A-Za-z0-9+/=_-]{20,}"
 KINDS = [*PATTERNS, "random"]
 
-#: Ordinary text: chance that two characters of a token are equal, and that neighbours differ in class.
-TEXT_COINCIDENCE = 0.066
+#: Ordinary text: chance that two characters of a token are equal, whatever their case.  Ordinary
+#: tokens of hex digits are numbers with a few letters and repeat about eight symbols.
+TEXT_COINCIDENCE = {"hex": 0.125, "base32": 0.066, "alphanumeric": 0.066, "base64": 0.066}
+#: Ordinary text: chance that neighbours differ in class, and correlation of their classes.
 TEXT_CLASS_CHANGE = 0.1
 TEXT_CORRELATION = 0.6
 _BIN = 0.05  # step of -ln p in the corpus histogram
@@ -58,23 +61,43 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0))))
 
 
+def _encoding(token: Column) -> Column:
+    return (F.when(token.rlike("^[0-9a-fA-F]+$"), "hex").when(token.rlike("^[A-Z2-7=]+$"), "base32")
+            .when(token.rlike("^[A-Za-z0-9]+$"), "alphanumeric").otherwise("base64"))
+
+
+def _combined(p_values: list[Column]) -> Column:
+    """One p-value of three, by Fisher's method.
+
+    The tests of classes depend on each other, which spreads the sum of the
+    logarithms more: it is compared with 1.5 times a chi-squared variable of
+    four degrees of freedom, which has the mean and about the variance.
+    """
+    total = -sum(F.log(p + 1e-22) for p in p_values) * 2 / 3
+    return let(total, lambda x: F.least(F.exp(-x) * (1 + x), F.lit(1.0)))
+
+
 def text_p_value(token: Column) -> Column:
-    """How likely ordinary text of the token's length is to look as random as the token does.
+    """How likely ordinary text of the token's length and encoding is to look as random as the token does.
 
-    The largest of three p-values: a token is a discovery only if all tests
-    reject text.  Tokens without both letters and digits get 1.
+    Punctuation joins the words of ordinary tokens, so it is left out, and a
+    capital before small letters counts as one of them.  Tokens without both
+    letters and digits get 1.
     """
+    coincidence = F.create_map(*[F.lit(x) for item in TEXT_COINCIDENCE.items() for x in item])[_encoding(token)]
+
     def battery(t: Column) -> Column:
-        n = F.char_length(t).cast("double")
-        symbols = F.filter(F.split(t, ""), lambda c: c != "")
-        equal = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda total, c: total + F.pow(
-            n - F.char_length(F.replace(t, c, F.lit(""))), F.lit(2)))
-        pairs = TEXT_COINCIDENCE * n * (n - 1) / 2
+        n = F.greatest(F.char_length(t), F.lit(2)).cast("double")
+        folded = F.lower(t)
+        equal = F.aggregate(F.array_distinct(F.split(folded, "")), F.lit(0.0), lambda total, c: total + F.when(c != "", F.pow(
+            n - F.char_length(F.replace(folded, c, F.lit(""))), F.lit(2))).otherwise(0.0))
+        pairs = coincidence * n * (n - 1) / 2
         evenness = (pairs - (equal - n) / 2) / F.sqrt(pairs)
 
-        runs = F.char_length(F.regexp_replace(t, "[A-Z]+|[a-z]+|[0-9]+|[^A-Za-z0-9]+", "x")) - 1
-        changes = TEXT_CLASS_CHANGE * (n - 1)
-        alternation = (runs - changes) / F.sqrt(changes * (1 - TEXT_CLASS_CHANGE))
+        # Text stays within a class, random tokens jump between them.  Square roots make the count of jumps near normal.
+        classes = F.regexp_replace(t, "[A-Z](?=[a-z][a-z])", "x")
+        runs = F.char_length(F.regexp_replace(classes, "[A-Z]+|[a-z]+|[0-9]+", "x")) - 1
+        alternation = 2 * (F.sqrt(runs + 0.375) - F.sqrt(TEXT_CLASS_CHANGE * (n - 1) + 0.375))
 
         def serial(codes: Column) -> Column:
             total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
@@ -84,19 +107,17 @@ def text_p_value(token: Column) -> Column:
                                      lambda x, y: (x - mean) * (y - mean)))
             return F.when(spread > 0, (TEXT_CORRELATION - joint / spread) * F.sqrt(n)).otherwise(F.lit(-9.0))
 
-        # Classes as numbers: text stays within a class, random tokens jump between them.
-        codes = F.transform(symbols, lambda c: F.when(c.rlike("[0-9]"), 0.0).when(c.rlike("[a-z]"), 1.0).otherwise(2.0))
-        worst = F.greatest(_upper_tail(evenness), _upper_tail(alternation), _upper_tail(let(codes, serial)))
-        return F.when(t.rlike("[0-9]") & t.rlike("[A-Za-z]"), worst).otherwise(F.lit(1.0))
+        codes = F.transform(F.filter(F.split(classes, ""), lambda c: c != ""), lambda c: F.when(
+            c.rlike("[0-9]"), 0.0).when(c.rlike("[a-z]"), 1.0).otherwise(2.0))
+        return F.when(t.rlike("[0-9]") & t.rlike("[A-Za-z]"), _combined(
+            [_upper_tail(evenness), _upper_tail(alternation), _upper_tail(let(codes, serial))])).otherwise(F.lit(1.0))
 
-    return let(token, battery)
+    return let(F.regexp_replace(token, "[^A-Za-z0-9]", ""), battery)
 
 
 def _stratum(token: Column) -> Column:
     """Encoding and length band: tokens of one stratum are compared with each other."""
-    encoding = (F.when(token.rlike("^[0-9a-fA-F]+$"), "hex").when(token.rlike("^[A-Z2-7=]+$"), "base32")
-                .when(token.rlike("^[A-Za-z0-9]+$"), "alphanumeric").otherwise("base64"))
-    return F.concat_ws(":", encoding, F.floor(F.log2(F.char_length(token))).cast("string"))
+    return F.concat_ws(":", _encoding(token), F.floor(F.log2(F.char_length(token))).cast("string"))
 
 
 def _thresholds(candidates: DataFrame, rate: float) -> dict[str, float]:

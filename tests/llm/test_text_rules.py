@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -51,6 +52,21 @@ def test_secrets_keep_their_positions_and_random_tokens_are_added(spark):
     assert found[2] == "" and found[4] == "" and "random" not in found[3]
 
 
+def test_random_keys_of_every_encoding_differ_from_ordinary_tokens(spark):
+    # All keys here are drawn at random for the test.
+    draw = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = {"upper hex": ("0123456789ABCDEF", 40), "mixed hex": ("0123456789abcdefABCDEF", 40),
+                 "base32": (letters + "234567", 40), "base62": (letters + letters.lower() + "0123456789", 24)}
+    keys = [(kind, "".join(draw.choices(a, k=n))) for kind, (a, n) in alphabets.items() for _ in range(100)]
+    plain = ["GroupedTransactionTableReader42", "loans-by-customer-and-genre-2024", "reports/2024/03/17/overdue_loans",
+             "2024-03-17T12-30-59_export", "MAXIMUM_NUMBER_OF_COPIES_12", "00000000000000000000000a", "--------------------------"]
+    found = spark.createDataFrame(keys + [("plain", t) for t in plain], "kind string, token string").withColumn(
+        "p", secret_scan.text_p_value(F.col("token"))).collect()
+    low = Counter(r["kind"] for r in found if r["p"] < 0.001)
+    assert low["plain"] == 0 and all(low[kind] >= 85 for kind in alphabets), low
+
+
 def test_license_phrases_and_notices(spark):
     notice = licenses.NOTICES["mpl-2"].split()
     docs = [(1, "x Under the MIT-license, y. CC BY-NC cc by nc"), (2, None), (3, "under the mit"),
