@@ -36,6 +36,13 @@ def running_total(lengths: Column) -> Column:
     return let(lengths, add)
 
 
+def one_row_each(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is in the only column of ``kept``; both are strings."""
+    wanted = kept.toDF("_key")
+    return docs.withColumn("_key", key).join(wanted, "_key", "left_semi").dropDuplicates(["_key"]).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread: Column, salts: int = 32) -> DataFrame:
     """Left join on ``key`` (null equals null) when a few keys hold most left rows.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.columns import SPACE
+from lendwise.llm.columns import SPACE, one_row_each
 
 #: Bytes of text that one trie may hold before it hands over its largest subtree.
 TRIE_BYTES = 64 << 20
@@ -146,6 +146,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each text: the row with the smallest id."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_id"]), "left_semi")
+    """``docs`` with one row for each text: a row with the smallest id."""
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.concat_ws(":", "doc_id", "text_sha256"))
+    sha = F.sha2(normalised(F.col(text_col)).cast("binary"), 256)
+    return one_row_each(docs, F.concat_ws(":", F.col(id_col).cast("long"), sha), kept)

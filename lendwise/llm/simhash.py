@@ -16,9 +16,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.columns import one_row_each
 from lendwise.llm.components import smallest_reachable
 
 SHINGLE = 4
@@ -51,13 +52,18 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """One row (doc_id, bits) per row of ``docs``; ``bits`` is the fingerprint as a signed number."""
+    """One row (doc_id, content, bits) per row of ``docs``: a hash of its text, and the fingerprint as a signed number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            found = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))], ["doc_id", "content", "bits"])
 
-    return docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(run, "doc_id long, bits long")
+    return docs.select(F.col(id_col).cast("long"), _content(text_col), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(
+        run, "doc_id long, content long, bits long")
+
+
+def _content(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
 
 class _Joined:
@@ -178,6 +184,19 @@ def near_links(marks: DataFrame, max_distance: int = MAX_DISTANCE, group_part: i
         "blocks", "key", "cell").sortWithinPartitions("blocks", "key", "cell").mapInArrow(_link_groups(max_distance), "a long, b long")
 
 
+def _members(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_distance: int) -> DataFrame:
+    """Rows of ``fingerprints`` with their component's smallest fingerprint, ``component``, and smallest id."""
+    found = fingerprints(docs, id_col, text_col, shingle).checkpoint()
+    # Fingerprints are linked, not ids, since unlike texts may share an id.
+    marks = found.groupBy("bits").agg(F.min("doc_id").alias("least")).withColumn("node", F.col("bits")).checkpoint()
+    nodes = smallest_reachable(near_links(marks, max_distance))
+    named = marks.join(nodes, "node", "left").select(
+        F.col("bits").alias("_bits"), "least", F.coalesce("component", "node").alias("component"))
+    owners = named.groupBy(F.col("component").alias("_component")).agg(F.min("least").alias("component_id"))
+    named = named.join(owners, named["component"] == owners["_component"]).select("_bits", "component", "component_id")
+    return found.join(named, found["bits"] == named["_bits"]).drop("_bits")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row (doc_id, bits, component_id) per row of ``docs``.
@@ -187,15 +206,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked like any other.  A null id is never a ``component_id`` unless all
     ids of the component are null.  Other columns are ignored.
     """
-    found = fingerprints(docs, id_col, text_col, shingle).checkpoint()
-    marks = found.groupBy("bits").agg(F.min("doc_id").alias("node")).checkpoint()
-    nodes = smallest_reachable(near_links(marks.where("node IS NOT NULL"), max_distance))
-    named = marks.join(nodes, "node", "left").select(F.col("bits").alias("_bits"), F.coalesce("component", "node").alias("component_id"))
-    return found.join(named, found["bits"] == named["_bits"]).select("doc_id", "bits", "component_id")
+    return _members(docs, id_col, text_col, shingle, max_distance).select("doc_id", "bits", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    id_col = options.get("id_col", "doc_id")
-    kept = near_duplicates(docs, **options).where("doc_id <=> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_id"]), "left_semi")
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
+                            max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one row of each component: a row with the smallest id."""
+    kept = _members(docs, id_col, text_col, shingle, max_distance).where("doc_id <=> component_id").groupBy("component").agg(
+        F.min(F.struct("doc_id", "content")).alias("row")).select(F.concat_ws(":", "row.doc_id", "row.content"))
+    return one_row_each(docs, F.concat_ws(":", F.col(id_col).cast("long"), _content(text_col)), kept)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from lendwise.llm import exact_dedup, passages, simhash
@@ -74,6 +76,15 @@ def test_near_copies_form_groups(corpus):
     assert found[3] == found[30] == 3 and found[60] == found[61] == found[62] and found[64] == found[65] == 5
 
 
+@pytest.mark.parametrize("stage", [exact_dedup.without_copies, simhash.without_near_duplicates])
+def test_one_row_of_each_text_stays_though_ids_repeat(spark, stage):
+    draw = random.Random(7)
+    a, b, c = (" ".join(str(draw.random()) for _ in range(80)) for _ in range(3))
+    docs = [(1, a), (1, a), (1, b), (0, b), (2, c), (2, a), (None, c), (None, None), (None, None)]
+    found = stage(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter([(1, a), (0, b), (2, c), (None, None)])
+
+
 def test_components_of_a_long_chain(spark):
     ids = random.Random(4).sample(range(1, 400), 300)
     links = spark.createDataFrame([*zip(ids, ids[1:]), (900, 901), (7000, 7000)], "a long, b long")
