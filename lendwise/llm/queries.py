@@ -1,4 +1,4 @@
-"""Runnable corpus jobs: each applies one operator to the ``documents`` table of a folder."""
+"""Runnable corpus jobs: each applies one operator to a table of a folder, mostly ``documents``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import byte_bpe, class_model, exact_dedup, licenses, mixing, passages, quality, secret_scan, simhash, token_files
+from lendwise.llm import (alignment, byte_bpe, class_model, exact_dedup, hard_negatives, licenses, minhash, mixing, passages,
+                          quality, secret_scan, simhash, token_files)
 from lendwise.session import run_folder
 
 
@@ -88,3 +89,22 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; a seventh of them, chosen by id, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return class_model.score_documents(_documents(spark, data_dir), held_out)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with the groups as a digest."""
+    found = alignment.align_tokens(_documents(spark, data_dir), *alignment.read_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id among those that share most of its word pairs, directly or by others."""
+    return minhash.near_duplicates(_documents(spark, data_dir))
+
+
+def hard_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for a hundredth of all vectors; a seventh of the labels is moved on by one, as if mislabelled."""
+    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)

@@ -11,16 +11,21 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 
-#: Unicode white space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_STRETCH = re.compile(rf" ?[A-Za-z]+(?![A-Za-z\x80-\U0010ffff])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
-_WORD_START = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
+T = TypeVar("T")
 
-#: Distinct stretches that a Python worker remembers.
-REMEMBERED = 1_500_000
+#: Unicode white space.
+SPACE = r"\t-\r \x85\xa0  -     　"
+_STRETCH = re.compile(rf" ?[A-Za-z]+(?![A-Za-z\x80-\U0010ffff])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+_WORD_START = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
+
+#: Bytes of stretches and their ids that a Python worker remembers.
+REMEMBERED = 1 << 26
+#: Longer stretches are encoded each time, and bytes that a remembered one takes beside its text and value.
+_LONGEST, _OVERHEAD = 64, 240
 #: Characters of one text that are encoded together.
 _PART = 1 << 20
 
@@ -30,50 +35,71 @@ def is_word(stretch: str) -> bool:
     return stretch.isalpha() or (stretch[0] == " " and stretch[1:].isalpha())
 
 
-class _Known(dict):
-    """Packed ids by stretch; a new stretch is encoded when it is asked for."""
+def stretches(text: str, pattern: re.Pattern = _STRETCH) -> Iterator[list[str]]:
+    """The text's stretches, a part of the text at a time; parts end before a word."""
+    at = 0
+    while at < len(text):
+        cut = _WORD_START.search(text, at + _PART) if len(text) - at > _PART else None
+        end = cut.start() if cut else len(text)
+        yield pattern.findall(text, at, end)
+        at = end
+
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], remembered: int):
-        self.encode, self.remembered = encode, remembered
+class Remembered(dict):
+    """Values by stretch, made when asked for.  Of stretches beyond ``limit`` bytes, those used longest ago are forgotten."""
 
-    def __missing__(self, stretch: str) -> bytes:
-        ids = self.encode(stretch)
-        if len(self) >= self.remembered:
-            self.clear()
-        packed = self[stretch] = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+    def __init__(self, make: Callable[[str], object], size: Callable[[object], int] = len, limit: int = REMEMBERED):
+        self.make, self.size, self.limit = make, size, limit
+        self.older: dict[str, object] = {}
+        self.held = 0
+
+    def __missing__(self, stretch: str) -> object:
+        value = self.older.get(stretch)
+        if value is None:
+            value = self.make(stretch)
+        if len(stretch) <= _LONGEST:
+            if self.held > self.limit // 2:
+                self.older = dict(self)
+                self.clear()
+                self.held = 0
+            self[stretch] = value
+            self.held += _OVERHEAD + len(stretch) + self.size(value)
+        return value
 
 
 class StretchEncoder:
     """Token ids of texts, packed as little-endian unsigned 32-bit integers; ``encode`` gives those of one stretch."""
 
     def __init__(self, encode: Callable[[str], Sequence[int]], remembered: int = REMEMBERED):
-        self.known = _Known(encode, remembered)
+        def packed(stretch: str) -> bytes:
+            ids = encode(stretch)
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        self.known = Remembered(packed, limit=remembered)
 
     def ids(self, text: str) -> bytes:
-        packed, at = [], 0
-        while at < len(text):
-            cut = _WORD_START.search(text, at + _PART) if len(text) - at > _PART else None
-            end = cut.start() if cut else len(text)
-            packed += map(self.known.__getitem__, _STRETCH.findall(text, at, end))
-            at = end
-        return b"".join(packed)
+        return b"".join(ids for part in stretches(text) for ids in map(self.known.__getitem__, part))
 
 
-_kept: list[tuple[object, StretchEncoder]] = []
+_kept: list[tuple[object, object]] = []
 
 
-def kept_encoder(vocabulary: object, encode: Callable[[], Callable[[str], Sequence[int]]]) -> StretchEncoder:
-    """The encoder of a vocabulary, which ``encode`` makes if it is not the one used last.
+def kept(vocabulary: object, make: Callable[[], T]) -> T:
+    """What ``make`` returns for a vocabulary, made anew only if it is not the one used last.
 
     Spark runs many tasks in one Python worker, so later tasks start with the
     stretches that earlier ones have encoded.
     """
     if not _kept or _kept[0][0] != vocabulary:
-        _kept[:] = [(vocabulary, StretchEncoder(encode()))]
+        _kept[:] = [(vocabulary, make())]
     return _kept[0][1]
 
 
+def kept_encoder(vocabulary: object, encode: Callable[[], Callable[[str], Sequence[int]]]) -> StretchEncoder:
+    """The encoder of a vocabulary, whose function for one stretch ``encode`` makes."""
+    return kept(vocabulary, lambda: StretchEncoder(encode()))
+
+
 def packed_ids(batches: Iterator[pa.RecordBatch], encoder: StretchEncoder, end: bytes = b"") -> Iterator[pa.RecordBatch]:
     """Batches (id, text) as (id, ids); ``end`` follows the ids of every text."""
     for batch in batches:

@@ -21,7 +21,7 @@ from lendwise.llm.stretches import is_word, kept_encoder, packed_ids
 
 #: How byte-level tokenizers write the bytes: printed Latin-1 characters as they are, the others from U+0100 on.
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_WRITTEN = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
+WRITTEN = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 #: Byte lengths of the four numbers that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -55,7 +55,7 @@ def stretch_ids(tokenizer_json: str) -> Callable[[str], list[int]]:
 
     def ids(stretch: str) -> list[int]:
         if is_word(stretch):
-            return [token.id for token in merge(stretch.encode().decode("latin-1").translate(_WRITTEN))]
+            return [token.id for token in merge(stretch.encode().decode("latin-1").translate(WRITTEN))]
         return tokenizer.encode(stretch, add_special_tokens=False).ids
 
     return ids

@@ -20,6 +20,10 @@ CHUNK_BYTES = 1 << 21
 PRINTED = np.ones(256, bool)
 PRINTED[[9, 10, 11, 12, 13, 32]] = False
 
+#: Bytes with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -68,6 +72,23 @@ class Words:
         begin = np.flatnonzero(np.arange(len(hashes)) + n <= last)
         return begin, _run_hashes(hashes, begin, begin + n) if len(begin) else np.empty(0, np.uint64)
 
+    def shingles(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct runs of ``n`` words of all texts: each text's first row, and the hashes, ascending within a text.
+
+        A text of fewer words is one run; a text without words has none.
+        """
+        hashes, size = self.hashes(), np.diff(self.first)
+        begin, found = self.windows(hashes, n)
+        short = np.flatnonzero((size > 0) & (size < n))
+        whole = _run_hashes(hashes, self.first[short], self.first[short + 1]) if len(short) else np.empty(0, np.uint64)
+        text = np.concatenate([np.searchsorted(self.first, begin, "right") - 1, short])
+        found = np.concatenate([found, whole])
+        order = np.lexsort((found, text))
+        text, found = text[order], found[order]
+        new = np.ones(len(found), bool)
+        new[1:] = (text[1:] != text[:-1]) | (found[1:] != found[:-1])
+        return np.searchsorted(text[new], np.arange(len(self.first))), found[new]
+
     def text(self, a: int, b: int) -> bytes:
         """Words a to b, joined by single spaces."""
         raw = self.data[self.starts[a]:self.ends[b - 1]].tobytes() if b > a else b""

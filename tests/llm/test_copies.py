@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from lendwise.llm import exact_dedup, passages, simhash
+from lendwise.llm import exact_dedup, minhash, passages, simhash
 from lendwise.llm.components import smallest_reachable
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
@@ -106,3 +106,31 @@ def test_repeated_passages(corpus, rows):
     for power in (20, 16):  # the small sketch takes many windows for repeated
         found = passages.remove_repeated_passages(corpus, sketch_power=power).collect()
         assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in found} == want
+
+
+def _word_pairs(text: str | None) -> frozenset:
+    words = [x for x in SPACES.split((text or "").translate({k: k + 32 for k in range(65, 91)})) if x]
+    return frozenset(tuple(words[i:i + 2]) for i in range(max(len(words) - 1, 1))) if words else frozenset()
+
+
+@pytest.mark.parametrize("short_list, piece", [(minhash.SHORT_LIST, minhash.PIECE), (3, 400)])
+def test_similar_documents_join_what_brute_force_joins(spark, rows, short_list, piece):
+    draw, texts = random.Random(9), [r[1] for r in rows]
+    for _ in range(150):  # near copies of near copies, around the limit
+        words = draw.choice(texts[:5] + texts[66:] or texts[:5]).split()
+        for _ in range(draw.randint(0, 12)):
+            words[draw.randrange(len(words))] = str(draw.random())
+        texts.append(" ".join(words))
+    texts += ["One", "one", "two", "a b", "A  b", "b a"]
+    sets = [_word_pairs(t) for t in texts]
+    least = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            both = len(sets[i] & sets[j])
+            if both and 100 * both >= 80 * len(sets[i] | sets[j]) and least[i] != least[j]:
+                old, new = max(least[i], least[j]), min(least[i], least[j])
+                least = [new if x == old else x for x in least]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = minhash.near_duplicates(docs, short_list=short_list, piece=piece).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {
+        k: (len(sets[k]), least[k], k == least[k]) for k in range(len(texts))}

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lendwise.llm import (byte_bpe, class_model, exact_dedup, licenses, mixing, passages, quality, secret_scan, simhash,
-                          token_files)
+from lendwise.llm import (alignment, byte_bpe, class_model, exact_dedup, licenses, minhash, mixing, passages, quality,
+                          secret_scan, simhash, token_files)
 from lendwise.session import run_folder
 from tests.llm.test_tokens import _json
 
@@ -28,6 +28,8 @@ PER_ROW = {
     "near_duplicates": simhash.near_duplicates,
     "class_model": lambda docs: class_model.score_documents(docs, F.col("doc_id") % 7 == 2),
     "exact_duplicates": exact_dedup.exact_duplicates,
+    "alignment": lambda docs: alignment.align_tokens(docs, *alignment.read_tokenizers()),
+    "similar_documents": minhash.near_duplicates,
 }
 
 

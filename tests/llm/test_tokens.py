@@ -28,7 +28,7 @@ def test_ids_equal_those_of_the_libraries():
     tokenizer = Tokenizer.from_str(_json())
     tokenizer.encode_special_tokens = True
     own = StretchEncoder(byte_bpe.stretch_ids(ranks))
-    cached = StretchEncoder(token_files.stretch_ids(_json()), remembered=50)
+    cached = StretchEncoder(token_files.stretch_ids(_json()), remembered=9000)
     draw = random.Random(3)
     for text in ["".join(draw.choices(PARTS, k=draw.randint(0, 14))) for _ in range(4000)] + ["xy" * 20000, "a b  " * 300000]:
         assert np.frombuffer(own.ids(text), "<u4").tolist() == theirs.encode_ordinary(text)
