@@ -3,7 +3,9 @@
 The chance of a word is the chance of its class after the class before it,
 times the word's share of its class.  Exchange clustering finds the classes of
 all training words: in each sweep, half of the words move to the class under
-which the neighbours they have in the corpus are most likely.
+which the neighbours they have in the corpus are most likely.  Words that move
+together can spoil each other's places; where the corpus gets less likely, they
+go back and the sweeps end.
 
 Documents are first packed into blocks.  A block has its own list of distinct
 words, and its texts as numbers in that list.  The vocabulary is dealt to parts
@@ -20,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +35,8 @@ SWEEPS = 4
 #: Words that one part of the vocabulary gets from all blocks together, on average.
 PART_WORDS = 1 << 18
 BLOCK_BYTES = 1 << 24
+BLOCKS_A_TASK = 4
 _END = np.uint64(1)  # the token that ends each text
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
 _BLOCK = "block long, docs array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary, counts binary, n_words long"
 _PLACED = "part long, block long, classes binary, totals binary, own binary"
 _NEAR = "part long, block long, words binary, widths binary, slots binary, counts binary, follow array<long>"
@@ -45,7 +47,7 @@ def _pack(block: int, ids: list, held: list, sizes: list, hashes: list) -> pa.Re
     held_out, size = np.concatenate(held), np.concatenate(sizes)
     distinct, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
     counts = np.bincount(tokens[np.repeat(~held_out, size)], minlength=len(distinct))
-    columns = [[block], [pa.concat_arrays(ids).to_pylist()], [held_out], [size], [tokens.astype("<i4").tobytes()],
+    columns = [[block], [pa.concat_arrays(ids).to_pylist()], [held_out], [size], [zstandard.compress(tokens.astype("<i4").tobytes(), 1)],
                [distinct.tobytes()], [counts.astype(np.int64).tobytes()], [len(distinct)]]
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(),
              pa.binary(), pa.binary(), pa.int64()]
@@ -58,7 +60,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, held, sizes, hashes, size = [], [], [], [], 0
     for batch in batches:
         for row, end, data, offsets in w.chunks(batch.column(2)):
-            found = w.split_words(_FOLD[data], offsets)
+            found = w.split_words(w.LOWER[data], offsets)
             ids.append(batch.column(0).slice(row, end - row))
             held.append(batch.column(1).slice(row, end - row).to_numpy(zero_copy_only=False).astype(bool))
             sizes.append(np.diff(found.first) + 1)
@@ -139,7 +141,7 @@ def _neighbours(parts: int, n: int, half: int | None):
     def run(blocks: pa.Table, placed: pa.Table) -> pa.Table:
         rows = []
         for block, held, sizes, tokens, words in zip(*(blocks[c] for c in ("block", "held", "sizes", "tokens", "words"))):
-            words, tokens = np.frombuffer(words.as_py(), np.uint64), np.frombuffer(tokens.as_py(), "<i4")
+            words, tokens = np.frombuffer(words.as_py(), np.uint64), np.frombuffer(zstandard.decompress(tokens.as_py()), "<i4")
             of = _gather(placed, words, parts, "classes", "u2").astype(np.int64)
             own = _gather(placed, words, parts, "own", "?") if half is None else np.zeros(len(words), bool)
             tokens = tokens[np.repeat(~held.values.to_numpy(zero_copy_only=False).astype(bool), sizes.values.to_numpy())]
@@ -170,6 +172,12 @@ def _neighbours(parts: int, n: int, half: int | None):
     return run
 
 
+def likelihood(follow: np.ndarray) -> float:
+    """Log likelihood of the training text, up to a part that no choice of classes changes."""
+    total = lambda n: float((n * np.log(np.maximum(n, 1))).sum())
+    return total(follow) - total(follow.sum(axis=0)) - total(follow.sum(axis=1))
+
+
 def _best_class(follow: np.ndarray):
     """Moves the words of a part to the class that makes their neighbours most likely."""
     def run(table: pa.Table) -> pa.Table:
@@ -194,7 +202,7 @@ def _scores(parts: int, follow: np.ndarray, types: np.ndarray):
         step = np.log10(np.column_stack([step, step @ (1 / room)]))
         found = []
         for docs, held, sizes, tokens, words in zip(*(blocks[c] for c in ("docs", "held", "sizes", "tokens", "words"))):
-            words, tokens = np.frombuffer(words.as_py(), np.uint64), np.frombuffer(tokens.as_py(), "<i4")
+            words, tokens = np.frombuffer(words.as_py(), np.uint64), np.frombuffer(zstandard.decompress(tokens.as_py()), "<i4")
             of = _gather(placed, words, parts, "classes", "u2").astype(np.int64)
             total = _gather(placed, words, parts, "totals", "i8")
             share = np.log10((total + 1) / np.append(room, 1)[of])
@@ -225,7 +233,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "class-model")
 
     def stored(found: DataFrame, name: str) -> DataFrame:
-        found.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        found.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     blocks = stored(docs.select(F.col(id_col).cast("long"), F.coalesce(held_out, F.lit(False)), F.coalesce(
@@ -235,10 +243,11 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         _deal_words(parts), "part long, block long, words binary, counts binary").groupBy("part").applyInArrow(
         _first_classes(classes), _PLACED), "words")
     # Blocks stay where they are from here on; only what is said about their words moves.
-    texts = blocks.drop("counts", "n_words").repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "block").persist(StorageLevel.DISK_ONLY)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_A_TASK)
+    texts = blocks.drop("counts", "n_words").repartition(tasks, "block").persist(StorageLevel.DISK_ONLY)
     latest = [known.where(F.col("part") % 2 == half).select("part", "block", "classes") for half in (0, 1)]
-    for sweep in range(sweeps + 1):
+    before, best, sweep = latest, -np.inf, 0
+    while True:
         half = sweep % 2 if sweep < sweeps else None
         placed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
             *latest, *[known.drop("classes")] * (half is None)])
@@ -248,10 +257,19 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         for row in near.where("part < 0").select(F.posexplode("follow")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
             summed[row["pos"]] = row["n"]
         follow, types = summed[:classes * classes].reshape(classes, classes), summed[classes * classes:]
-        if half is not None:
-            latest[half] = stored(near.where("part >= 0").groupBy("part").applyInArrow(
-                _best_class(follow), _PLACED), f"sweep-{sweep}").select("part", "block", "classes")
+        if likelihood(follow) < best:
+            near.unpersist()
+            latest, sweep = before, sweeps
+            continue
+        if half is None:
+            near.unpersist()
+            break
+        best, before = likelihood(follow), list(latest)
+        # Three folders take turns: the classes of the last two sweeps are still needed.
+        latest[half] = stored(near.where("part >= 0").groupBy("part").applyInArrow(
+            _best_class(follow), _PLACED), f"sweep-{sweep % 3}").select("part", "block", "classes")
         near.unpersist()
+        sweep += 1
     scores = stored(texts.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(
         _scores(parts, follow, types), _SCORED), "scores")
     texts.unpersist()
