@@ -21,11 +21,12 @@ from lendwise.operators.numbering import dense_ids
 from lendwise.operators.relational import broadcast_if_small
 from lendwise.plans import core, customers as CM, ledger as LP, lending as LN, loading as LO, mart as MP, quality as Q
 from lendwise.plans import ratings as RV, reports as RP
-from lendwise.sources import landing as LD, tables as TB, topics as TP
+from lendwise.sources import catalogue as CT, landing as LD, tables as TB, topics as TP
 from lendwise.sources.warehouse import Warehouse
 
 AS_OF = MP.DEFAULT_AS_OF
 QUARANTINE = "Quarantaene"
+CORE_DATABASE, MART_DATABASE = "core_test", "M_Leihe"
 DELIVERY_REPORT = "Zustellbericht"
 
 
@@ -199,8 +200,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, wh: Warehouse | None = Non
     wh = _warehouse(spark, wh, "ledger_upsert")
     wh.ensure_table(LP.LEDGER_TABLE, S.LEDGER)
     merged = LP.upsert(_ledger(spark, data_dir), _ledger_transactions(spark, data_dir))
-    staged = wh.replace(merged, LP.LEDGER_TABLE + "_next")
-    return wh.replace(staged, LP.LEDGER_TABLE)
+    return wh.replace(merged, LP.LEDGER_TABLE)
 
 
 def open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +312,33 @@ def fact_loans(spark: SparkSession, data_dir: str, wh: Warehouse | None = None)
     return build_mart(spark, data_dir, wh).fact
 
 
+def warehouse_database(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """The core tables and the star schema as named tables of two databases, and how many rows each holds.
+
+    Afterwards ``spark.table("core_test.Kunde")`` and the like read them.
+    """
+    wh = _warehouse(spark, wh, "database")
+    decoded = wh.replace(_decoded(spark, data_dir), "_records")  # decoded once for all tables
+    transactions = core.transactions(decoded)
+    stock = wh.replace(_stock(spark, data_dir), "_stock")
+    new = core.new_customers(decoded)
+    authors = wh.replace(core.authors(stock), core.AUTOR)
+    books = wh.replace(core.books(stock, authors), core.BUCH)
+    copies = wh.replace(core.copies(stock), core.EXEMPLARE)
+    existing = C.clean_existing_customers(_read(spark, data_dir, TB.CUSTOMER_FILE))
+    customers = wh.replace(core.customers(existing, new), core.KUNDE)
+    wh.replace(core.core_ratings(core.ratings(decoded)), core.BEWERTUNG)
+    wh.replace(core.fee_payments(new), core.BEITRAGSZAHLUNG)
+    wh.replace(core.membership_tiers(spark), core.MITGLIEDSSTATUS)
+    wh.replace(core.loan_events(transactions), core.LEIHE)
+    LP.write_ledger(wh, LP.build_ledger(transactions))
+    MP.rebuild_mart(wh, copies, books, customers, core.routed_events(transactions), AS_OF)
+    CT.publish(wh, CORE_DATABASE, [core.KUNDE, core.BEWERTUNG, core.EXEMPLARE, core.AUTOR, core.BUCH, core.LEIHE,
+                                   LP.LEDGER_TABLE, core.BEITRAGSZAHLUNG, core.MITGLIEDSSTATUS])
+    CT.publish(wh, MART_DATABASE, [MP.D_BUCH, MP.D_KUNDENALTER, MP.D_KUNDENORT, MP.D_DATUM, MP.F_LEIHE])
+    return CT.table_counts(spark, [CORE_DATABASE, MART_DATABASE])
+
+
 def fact_ledger_loans(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     wh = _warehouse(spark, wh, "fact_ledger_loans")
     customers = _kunde(spark, data_dir, wh)

@@ -71,8 +71,9 @@ def pair(events: DataFrame, open_at_start: DataFrame | None = None,
     out = [*events.columns, *PAIR_COLUMNS]
     block = [*KEY, "partition", "_blk"]
     blocks_in_order = ["partition", "_blk"]
-    ev = (events.withColumn("_blk", F.floor(F.col("offset") / block_offsets))
-          .repartition(*block).dropDuplicates([*block, "offset"])
+    # Repeated captures are combined before the shuffle, however many there are.
+    ev = (events.dropDuplicates([*KEY, "partition", "offset"])
+          .withColumn("_blk", F.floor(F.col("offset") / block_offsets)).repartition(*block)
           .withColumn("is_loan", F.col("Aktion") == LOAN))
     w = Window.partitionBy(*block).orderBy("offset")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

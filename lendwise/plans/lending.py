@@ -56,8 +56,7 @@ def dunning_run(wh: Warehouse, ledger: DataFrame, periods: DataFrame, day: str)
         done = wh.read_batches(DUNNED).where(F.col(BATCH_COLUMN) == day)
     levels = ledger.join(done.select("LeihID", "_level"), "LeihID", "left").withColumn(
         "Mahnstatus", F.greatest("Mahnstatus", "_level")).select(*ledger.columns)
-    # Staged first, as ``ledger`` may be the very table that is replaced.
-    wh.replace(wh.replace(levels, LEDGER_TABLE + "_next"), LEDGER_TABLE)
+    wh.replace(levels, LEDGER_TABLE)
     return wh.replace(done.groupBy("KundenID").agg(
         F.count(F.lit(1)).alias("n_loans"), F.min("Faellig_am").alias("Faellig_am"),
         F.max("_level").alias("Mahnstatus")), NOTICES)

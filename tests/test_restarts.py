@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendwise import schemas as S
@@ -23,10 +24,12 @@ def _loans(spark, offsets):
 def test_a_replayed_batch_writes_the_same_ids(spark, warehouse):
     batches = [_loans(spark, range(4)), _loans(spark, range(4, 9))]
     ids = lambda: sorted((r["offset"], r["ID_Leihe"]) for r in warehouse.read(core.LEIHE).collect())
+    put = lambda number: stream_jobs._put_loan_events(
+        stream_jobs._records(batches[number], warehouse, number, core.LEIHE), warehouse, number)
     for number in (0, 0, 1, 1):
-        stream_jobs._put_loan_events(stream_jobs._records(batches[number]), warehouse, number)
+        put(number)
     assert ids() == [(n, n) for n in range(9)]
-    stream_jobs._put_loan_events(stream_jobs._records(batches[0]), warehouse, 0)
+    put(0)
     assert ids() == [(n, n) for n in range(9)]
 
 
@@ -67,8 +70,10 @@ def test_numbers_and_times_followed_by_a_line_break_are_rejected(spark):
     assert (row["a"], row["b"]) == (None, 12)
 
 
-def test_streamed_ledger_equals_the_batch_for_any_split(spark, warehouse):
-    """Loans are closed across batches, a key with two open loans stays stuck, and a replay changes nothing."""
+@pytest.mark.parametrize("merge_every", [16, 2])
+def test_streamed_ledger_equals_the_batch_for_any_split(spark, warehouse, monkeypatch, merge_every):
+    """Loans are closed across batches, a key with two open loans stays stuck, and neither a replay nor a
+    record that is captured again later changes anything."""
     from lendwise.plans.ledger import build_ledger
     from lendwise.operators import records as R
     # Made-up events: customer and copy, then L for a loan and R for a return.
@@ -78,13 +83,51 @@ def test_streamed_ledger_equals_the_batch_for_any_split(spark, warehouse):
             for n, k in enumerate(events)]
     log = spark.createDataFrame(rows, S.TOPIC_RECORD)
     nothing = stream_jobs._open_loans(spark.createDataFrame([], S.LEDGER))
-    for number, (a, b) in enumerate([(0, 6), (0, 6), (6, 7), (7, 11), (7, 11), (11, 15)]):
-        batch = log.where(F.col("offset").between(a, b - 1))
-        stream_jobs._advance_ledger(batch, warehouse, [0, 0, 1, 2, 2, 3][number], nothing)
+    monkeypatch.setattr(stream_jobs, "MERGE_EVERY", merge_every)
+    for number, a, b in [(0, 0, 6), (0, 0, 6), (1, 6, 7), (2, 7, 11), (2, 7, 11), (3, 11, 15), (4, 15, 15), (4, 15, 15)]:
+        again = F.col("offset").isin(0, 5, 10) & (F.col("offset") < a)
+        batch = log.where(F.col("offset").between(a, b - 1) | again)
+        open_now = stream_jobs._advance_ledger(batch, warehouse, number, nothing)
     columns = ["LeihID", "KundenID", "Ausleihdatum", "Rueckgabedatum", "offset"]
     streamed = stream_jobs.ledger_from_log(warehouse.read(stream_jobs.LEDGER_LOG))
     batch = build_ledger(core.transactions(R.decoded_records(log)))
     assert sorted(map(str, streamed.select(*columns).collect())) == sorted(map(str, batch.select(*columns).collect()))
+    still_open = batch.where(F.col("Rueckgabedatum").isNull()).select("offset")
+    assert sorted(open_now.select("offset").collect()) == sorted(still_open.collect())
+
+
+def test_records_captured_again_in_a_later_batch_are_left_out(spark, warehouse):
+    from lendwise.streaming.applied import new_records
+    log = _loans(spark, [0, 1, 2, 32767, 32768, 32769, 100_000])
+    found = []
+    for number, offsets in enumerate([[2, 32768, 100_000], [2, 1, 32768, 32769], [0, 1, 32767, 32769, 100_000], [0, 2]]):
+        batch = log.where(F.col("offset").isin(offsets))
+        for _ in range(2):  # the second time as a replay
+            found.append(sorted(r["offset"] for r in new_records(batch.union(batch), warehouse, number, "test").collect()))
+    assert found == [x for x in ([2, 32768, 100_000], [1, 32769], [0, 32767], []) for _ in range(2)]
+
+
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse):
+    warehouse.replace(spark.range(5), "zahlen")
+    stops = spark.range(10, 20).select(F.when(F.col("id") < 19, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    for write in (lambda: warehouse.replace(stops, "zahlen"), lambda: warehouse.replace(stops, "neu")):
+        with pytest.raises(Exception, match="stopped"):
+            write()
+    assert sorted(r["id"] for r in warehouse.read("zahlen").collect()) == [*range(5)] and not warehouse.exists("neu")
+    for _ in range(4):  # a table may be replaced by what is computed from it
+        warehouse.replace(warehouse.read("zahlen").select((F.col("id") + 1).alias("id")), "zahlen")
+    assert sorted(r["id"] for r in warehouse.read("zahlen").collect()) == [*range(4, 9)]
+
+
+def test_databases_list_the_current_tables(spark, warehouse):
+    from lendwise.sources import catalogue
+    for rows in (3, 2):
+        warehouse.replace(spark.range(rows), "Kunde")
+        warehouse.replace(spark.range(rows).select("id", F.lit(rows).alias(f"n{rows}")), "Buch")
+        catalogue.publish(warehouse, "Probe_Bank", ["Kunde", "Buch"])
+        found = catalogue.table_counts(spark, ["Probe_Bank"]).collect()
+        assert sorted(map(tuple, found)) == [("Probe_Bank", "Buch", rows), ("Probe_Bank", "Kunde", rows)]
+    spark.sql("DROP DATABASE Probe_Bank CASCADE")
 
 
 def test_a_repeated_dunning_run_raises_no_level_twice(spark, warehouse):
