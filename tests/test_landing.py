@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -147,3 +148,25 @@ def test_staged_export_undoes_the_swapped_labels(spark):
     row = LO.staged_transactions(files).first()
     assert (row.idx, row.ID_Kunde, row.ID_Exemplar, row.Titel, row.Jahr, row.Fernleihe) == \
         (0, 36, 139, "Licht, Nebel", 2024, False)
+
+
+def test_a_file_cut_into_many_blocks_gives_the_same_records(spark, tmp_path):
+    from lendwise.sources.large_csv import read_records
+    # Made-up files: line breaks and separators in quotes, CRLF, empty lines, a byte-order mark, cp1252.
+    draw, parts = random.Random(8), ["a;b", '"x\ny"', '"say ""hi""\r\n;"', "\r\n", "\n", "\n", "é;", '""', "long " * 9, "1;2\n"]
+    texts = ["".join(draw.choices(parts, k=n)) for n in (1, 40, 300, 300)]
+    contents = {f"f{k}.csv": t.encode() for k, t in enumerate(texts)} | {
+        "bom.csv": b"\xef\xbb\xbfa;b\n1;2\n\n\n", "latin.csv": "Größe;€\n\"a\nb\";2\n".encode("cp1252") * 30, "empty.csv": b"",
+        "open.csv": b'a;b\n"never closed\n1;2\n3;4'}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        cut = read_records(spark, str(tmp_path))
+        found = {(r["path"].rsplit("/", 1)[1], r["rec_no"]): r["record"] for r in cut.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    whole = spark.createDataFrame(list(contents.items()), "path string, content binary")
+    want = {(r["path"], r["rec_no"]): r["record"] for r in LD.records(LD.decoded_text(whole)).collect()}
+    assert found == want and len(want) > 200

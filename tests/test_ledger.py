@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import itertools
 
 import pytest
@@ -158,6 +159,20 @@ def test_concurrent_loans_match_brute_force(spark):
     assert got == _brute_force_concurrent(rows)
 
 
+@pytest.mark.parametrize("block_days", [1, 5, 32])
+def test_loans_of_a_busy_copy_match_brute_force_across_blocks(spark, block_days):
+    draw, hour = random.Random(4), dt.timedelta(hours=1)
+    rows = []
+    for n in range(400):  # short loans, long ones, open ones and returns before the loan
+        start = BASE + hour * draw.randrange(0, 24 * 90, 6)
+        length = draw.choice([6, 30, 24 * 20, 24 * 80, -12, None])
+        rows.append((n * 7 % 401, 1, draw.choice([5, 5, 5, 6]), start, None if length is None else start + hour * length))
+    df = spark.createDataFrame(rows, "LeihID long, KundenID long, ExemplarID long, Ausleihdatum timestamp_ntz, "
+                                     "Rueckgabedatum timestamp_ntz")
+    got = {r.LeihID: (r.n_running, r.first_running_LeihID) for r in concurrent_loans(df, block_days).collect()}
+    assert got == _brute_force_concurrent(rows)
+
+
 def test_open_state_labels(spark):
     df = spark.createDataFrame([(0,), (1,), (5,)], "n long")
     assert [r[0] for r in df.select(L.open_state(F.col("n"))).collect()] == ["none", "one", "many"]
