@@ -178,12 +178,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))).select(
         "value", (F.least("own", "other") * F.col("pieces") + F.greatest("own", "other")).alias("cell"), "node"), "long-lists")
 
-    # Full sets are made again for the documents that need them.
+    # Full sets are made again, for the documents that need them: a text takes less room than its set.
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(long_lists.select("node")).distinct()
-    first = nodes.join(wanted, "node").select(F.col("node").alias("_node"), "least")
-    made = _sets(docs, id_col, text_col, shingle, None)
-    sets = stored(made.join(first, (made["node"] == first["_node"]) & made["doc_id"].eqNullSafe(first["least"])).select(
-        "node", "hashes").dropDuplicates(["node"]), "sets")
+    ids = nodes.join(wanted, "node").select(F.col("least").alias("_id")).distinct()
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    sets = stored(_sets(texts.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"), "doc_id", "text", shingle, None)
+                  .select("node", "hashes").dropDuplicates(["node"]), "sets")
 
     near = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").mapInArrow(
         _confirmed(percent), "a binary, b binary")
