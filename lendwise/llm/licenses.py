@@ -31,9 +31,17 @@ NOTICES = {
            "the following conditions are met",
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
            "public license as published by the free software foundation",
+    "lgpl": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+            "general public license as published by the free software foundation",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by": "this work is licensed under a creative commons attribution",
+    "epl": "this program and the accompanying materials are made available under the terms of the eclipse public license",
+    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "reserved": "all rights reserved",
+} | {
+    f"cc-by{short}": f"this work is licensed under a creative commons attribution{terms}" for short, terms in {
+        "": "", "-sa": " sharealike", "-nd": " noderivatives", "-nc": " noncommercial", "-nc-sa": " noncommercial sharealike",
+        "-nc-nd": " noncommercial noderivatives"}.items()
 }
 
 #: Lower-cased letters, digits and all bytes of other scripts belong to words.
@@ -88,8 +96,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Per document: doc_id, n_words and ``spans`` of (start, end, label, phrase, cover), words from 0.
 
     A phrase span is an exact occurrence.  A notice span joins hits on
-    diagonals at most ``max_shift`` words apart and is kept if it covers
-    ``min_cover`` of the notice's runs.  A null text has no words, repeated
+    diagonals at most ``max_shift`` words apart and is kept if it holds
+    ``min_cover`` of the notice's runs, each once and in order.  Of notices
+    that overlap, the one that holds most runs is kept.  A null text has no words, repeated
     rows stay repeated, other columns are ignored.
     """
     spark = docs.sparkSession
@@ -102,17 +111,28 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     places = spark.createDataFrame(rows, "template string, label string, runs int, position int, gram string")
     votes = grams.select("row", F.explode("hits").alias("hit")).select("row", "hit.*").join(
         F.broadcast(places), "gram").withColumn("diagonal", F.col("at") - F.col("position"))
-    lines = votes.groupBy("row", "template", "label", "runs", "diagonal").agg(
-        F.count_distinct("position").alias("held"), F.min("at").alias("start"), (F.max("at") + GRAM).alias("end"))
+    lines = votes.groupBy("row", "template", "label", "runs", "diagonal").agg(F.collect_set("position").alias("positions"))
     # Neighbouring diagonals of one notice become one span; a phrase has to hold all its runs on one diagonal.
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    step = F.col("template").startswith("phrase") | F.coalesce(
-        F.col("diagonal") - F.lag("diagonal").over(along) > max_shift, F.lit(True))
-    spans = lines.withColumn("step", step.cast("int")).withColumn("part", F.sum("step").over(along)).groupBy(
-        "row", "template", "label", "runs", "part").agg(
-        F.least(F.sum("held") / F.col("runs"), F.lit(1.0)).alias("cover"), F.min("start").alias("start"), F.max("end").alias("end"))
     phrase = F.col("template").startswith("phrase")
-    kept = spans.where(F.col("cover") >= F.when(phrase, 1.0).otherwise(min_cover)).groupBy("row").agg(F.sort_array(
+    along = Window.partitionBy("row", "template").orderBy("diagonal")
+    step = phrase | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > max_shift, F.lit(True))
+    merged = lines.withColumn("step", step.cast("int")).withColumn("part", F.sum("step").over(along)).withColumn(
+        "position", F.explode("positions"))
+    # A span is compared with its template: each run counts once, and only if it follows those before it.
+    span = ["row", "template", "label", "runs", "part"]
+    compared = merged.groupBy(*span, "position").agg((F.min("diagonal") + F.col("position")).alias("at")).groupBy(*span).agg(
+        F.array_sort(F.collect_list(F.struct("position", "at"))).alias("hits"), F.min("at").alias("start"),
+        (F.max("at") + GRAM).alias("end"))
+    in_order = F.aggregate("hits", F.struct(F.lit(-1).cast("long").alias("last"), F.lit(0).alias("n")), lambda s, x: F.when(
+        x["at"] > s["last"], F.struct(x["at"].alias("last"), (s["n"] + 1).alias("n"))).otherwise(s))["n"]
+    spans = compared.withColumn("held", in_order).withColumn("cover", F.col("held") / F.col("runs")).where(
+        F.col("cover") >= F.when(phrase, 1.0).otherwise(min_cover))
+    # Notices that share their opening overlap: the words that follow decide which one it is.
+    in_text = Window.partitionBy("row", phrase).orderBy("start", "end", "template")
+    apart = F.coalesce(F.col("start") >= F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    spans = spans.withColumn("apart", (phrase | apart).cast("int")).withColumn("place", F.sum("apart").over(in_text))
+    best = Window.partitionBy("row", phrase, "place").orderBy(F.desc("held"), F.desc("cover"), "template")
+    kept = spans.withColumn("rank", F.row_number().over(best)).where("rank = 1").groupBy("row").agg(F.sort_array(
         F.collect_list(F.struct("start", "end", "label", phrase.alias("phrase"), "cover"))).alias("spans"))
     return grams.join(kept, "row", "left").select("doc_id", "n_words", F.coalesce(
         "spans", F.array().cast(kept.schema["spans"].dataType)).alias("spans"))

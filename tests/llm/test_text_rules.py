@@ -76,3 +76,18 @@ def test_license_phrases_and_notices(spark):
     assert [(s["start"], s["end"], s["label"]) for s in found[1]["spans"]] == [(1, 5, "mit"), (6, 9, "cc-by-nc"), (9, 12, "cc-by-nc")]
     assert (found[2]["n_words"], found[2]["spans"], found[3]["spans"]) == (0, [], [])
     assert found[4]["labels"] == "mpl-2" and 0.6 <= found[4]["spans"][0]["cover"] < 1
+
+
+def test_notices_are_told_by_their_words_in_order(spark):
+    work = "This work is licensed under a Creative Commons Attribution"
+    gpl = licenses.NOTICES["gpl"].split()
+    texts = {
+        "the terms of " * 20: "", "in the software " * 20: "", " ".join(reversed(gpl)): "",
+        f"{work}-NonCommercial 4.0 License": "cc-by-nc", f"{work} 4.0 License": "cc-by", f"x {work}-ShareAlike 3.0": "cc-by-sa",
+        f"{work}-NonCommercial-NoDerivatives 4.0. All rights reserved.": "cc-by-nc-nd,reserved",
+        " ".join(gpl[:20] + ["changed"] + gpl[20:]): "gpl", " ".join(gpl[:9]): "",
+        licenses.NOTICES["lgpl"].upper() + " and " + licenses.NOTICES["mit"]: "lgpl,mit",
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r[0]: r[1] for r in found.select("doc_id", licenses.labels(F.col("spans"))).collect()}
+    assert got == dict(enumerate(texts.values()))
