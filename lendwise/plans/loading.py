@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,29 +77,36 @@ def load_directory(files: DataFrame, wh: Warehouse) -> DataFrame:
 
     Files of the same name form one table; a file with no separator or with
     a record of the wrong width fails and loads nothing, and the rest go on.
-    If a table can't be written, its files fail too.  Tables are replaced on a rerun.  The driver only sees the list of files
-    and their headers; the rows move from the scan to the table writes.
+    If a table can't be written, its files fail too.  Tables are replaced on a rerun.
+
+    However many files there are, their records are sorted into folders by
+    table in one write, and each table then reads its own folder.  The driver
+    only sees which headers each table's files have.
     """
     report, data = load_plan(files)
     report = wh.replace(report, "_load_report")
-    data = wh.replace(data, "_load_records")
     loaded = report.where(F.col("status") == LOADED)
-    tables: dict[str, list[tuple[str, list[str]]]] = {}
-    for row in loaded.select("table_name", "path", "header").orderBy("table_name", "path").collect():
-        tables.setdefault(row["table_name"], []).append((row["path"], list(row["header"] or [])))
-    failed = []
-    for table, members in tables.items():
-        frames = []
-        for path, header in members:
-            names = _column_names(header)
-            part = data.where(F.col("path") == path).select(
-                *[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)])
-            frames.append(part)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
+    shapes = loaded.groupBy("table_name", "header").agg(F.min("path").alias("_first")).orderBy("table_name", "_first").collect()
+    numbers = wh.spark.createDataFrame([(r["table_name"], r["header"], k) for k, r in enumerate(shapes)],
+                                       "table_name string, header array<string>, shape int")
+    folder = wh.scratch(f"records-{uuid.uuid4().hex[:12]}")
+    shape_of = loaded.select("path", "table_name", "header").join(numbers, ["table_name", "header"])
+    # The prefix keeps names of digits from being read as numbers.
+    data.join(shape_of, "path").select("shape", "fields", F.concat(F.lit("t_"), "table_name").alias("target")).write.partitionBy(
+        "target").parquet(folder)
+
+    # Per table its columns by name in any case: as first spelled, and where each kind of file has it.
+    tables: dict[str, dict[str, tuple[str, list[tuple[int, int]]]]] = {}
+    for shape, row in enumerate(shapes):
+        columns = tables.setdefault(row["table_name"], {})
+        for i, name in enumerate(_column_names(list(row["header"] or []))):
+            columns.setdefault(name.lower(), (name, []))[1].append((shape, i))
+    stored, failed = wh.spark.read.schema("shape int, fields array<string>, target string").parquet(folder), []
+    for table, columns in tables.items():
+        values = [F.coalesce(*[F.when(F.col("shape") == shape, F.get("fields", F.lit(i))) for shape, i in places]).alias(name)
+                  for name, places in columns.values()]
         try:
-            wh.replace(out, table)
+            wh.replace(stored.where(F.col("target") == f"t_{table}").select(*values), table)
         except PySparkException:  # reported; the other tables are still loaded
             failed.append(table)
     lost = F.col("table_name").isin(failed) & (F.col("status") == LOADED)
