@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,12 @@ def rating_variants(scanned: DataFrame) -> DataFrame:
 
 def append_per_file(scanned: DataFrame, wh: Warehouse, table: str) -> DataFrame:
     """Append each file's ratings to ``table`` in a separate write; the table is
-    created by the first one.  Only the list of file paths reaches the driver."""
+    created by the first one.  Files are parsed once, into folders that the writes
+    read; only the list of file paths reaches the driver."""
+    folder = wh.scratch(f"ratings-{uuid.uuid4().hex[:12]}")
+    scanned.withColumn("folder", F.xxhash64("path")).write.partitionBy("folder").parquet(folder)
+    scanned = wh.spark.read.schema(scanned.withColumn("folder", F.lit(0).cast("long")).schema).parquet(folder)
     paths = [r["path"] for r in scanned.select("path").distinct().orderBy("path").collect()]
     for path in paths:
-        wh.append(conform(scanned.where(F.col("path") == path), S.RATING), table)
+        wh.append(conform(scanned.where((F.col("folder") == F.xxhash64(F.lit(path))) & (F.col("path") == path)), S.RATING), table)
     return wh.read(table)
