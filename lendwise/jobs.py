@@ -20,7 +20,7 @@ from lendwise.operators import records as R
 from lendwise.operators.numbering import dense_ids
 from lendwise.operators.relational import broadcast_if_small
 from lendwise.plans import core, customers as CM, ledger as LP, lending as LN, loading as LO, mart as MP, quality as Q
-from lendwise.plans import ratings as RV, reports as RP
+from lendwise.plans import purchasing as PU, ratings as RV, recommendations as RC, reports as RP
 from lendwise.sources import catalogue as CT, landing as LD, tables as TB, topics as TP
 from lendwise.sources.warehouse import Warehouse
 
@@ -170,6 +170,12 @@ def customer_master(spark: SparkSession, data_dir: str, wh: Warehouse | None = N
     return CM.write_master(wh, C.clean_existing_customers(_read(spark, data_dir, TB.CUSTOMER_FILE)), new)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer with its period of validity."""
+    new = C.clean_new_customers(R.accepted(_decoded(spark, data_dir), S.NEW_CUSTOMERS), keep=core.ARRIVAL_ORDER)
+    return CM.history(C.clean_existing_customers(_read(spark, data_dir, TB.CUSTOMER_FILE)), new)
+
+
 def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_customers(_customers(spark, data_dir))
 
@@ -183,6 +189,19 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def foreign_key_check(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Loans and ratings whose customer, copy or book no core table knows."""
+    decoded = _warehouse(spark, wh, "foreign_keys").replace(_decoded(spark, data_dir), "_records")  # decoded once
+    existing = C.clean_existing_customers(_read(spark, data_dir, TB.CUSTOMER_FILE))
+    stock = _stock(spark, data_dir)
+    return Q.unknown_references(
+        [(core.routed_events(core.transactions(decoded)), core.LEIHE, {"ID_Kunde": core.KUNDE, "ID_Exemplar": core.EXEMPLARE}),
+         (_ledger(spark, data_dir), LP.LEDGER_TABLE, {"KundenID": core.KUNDE, "ExemplarID": core.EXEMPLARE}),
+         (core.ratings(decoded), core.BEWERTUNG, {"ID_Kunde": core.KUNDE, "ID_Buch": core.BUCH})],
+        {core.KUNDE: core.customers(existing, core.new_customers(decoded)).select("ID_Kunde"),
+         core.EXEMPLARE: stock.select("ID_Bestand"), core.BUCH: stock.select("Nr")})
+
+
 # --- ledger ---------------------------------------------------------------
 
 def loan_ledger(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
@@ -393,6 +412,33 @@ def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.approx_distinct_borrowers(_stock(spark, data_dir), _ledger(spark, data_dir))
 
 
+# --- books to buy and to recommend ------------------------------------------
+
+def book_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per book, merged from the differing entries of its copies."""
+    return PU.book_master(_stock(spark, data_dir))
+
+
+def fully_lent_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books whose copies were all on loan at once, and for how long."""
+    return PU.fully_lent_books(_stock(spark, data_dir), _ledger(spark, data_dir), AS_OF)
+
+
+def books_borrowed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of books that the same customers borrowed."""
+    return PU.books_borrowed_together(_stock(spark, data_dir), _ledger(spark, data_dir))
+
+
+def book_recommendations(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Ten books for each customer, learned from the loans and ratings of all customers."""
+    wh = _warehouse(spark, wh, "recommendations")
+    decoded = wh.replace(_decoded(spark, data_dir), "_records")
+    lent = core.transactions(decoded).where(F.col("Aktion") == S.LOAN).select(
+        F.col("ID_Kunde").alias("KundenID"), F.col("ID_Exemplar").alias("ExemplarID"), "Fernleihe")
+    loans = _ledger(spark, data_dir).select("KundenID", "ExemplarID", "Fernleihe").unionByName(lent)
+    return RC.recommend(wh, _stock(spark, data_dir), loans, core.ratings(decoded))
+
+
 # --- landing files ----------------------------------------------------------
 
 def _files(spark, data_dir):

@@ -1,4 +1,4 @@
-"""The customer master: one current row per customer number."""
+"""The customer master, one current row per customer number, and the history of all versions."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise import schemas as S
+from lendwise.operators.running import neighbour
 from lendwise.sources.warehouse import Warehouse
 
 MASTER = "Kundenstamm"
@@ -41,3 +42,24 @@ def write_master(wh: Warehouse, existing_clean: DataFrame, new_clean: DataFrame)
     wh.replace(ids.join(master.select("Kundennr", F.col("ID_Kunde").alias("kept_ID_Kunde")), "Kundennr")
                .select("ID_Kunde", "kept_ID_Kunde"), ID_MAP)
     return master
+
+
+def history(existing_clean: DataFrame, new_clean: DataFrame) -> DataFrame:
+    """Every version of each numbered customer, with the time from and until which it holds.
+
+    ``new_clean`` carries the arrival columns.  A record starts a version unless it
+    repeats the customer's record just before it.  File rows have no start; they
+    end when the customer's first record arrives.
+    """
+    columns = ["ID_Kunde", *DETAILS]
+    fields = [F.col(c).cast(S.CUSTOMER[c].dataType).alias(c) for c in ("Kundennr", *columns)]
+    day = F.to_date("timestamp")
+    records = new_clean.where(F.col("Kundennr").isNotNull()).select(*fields, *ARRIVAL)
+    changed = neighbour(records, "Kundennr", list(ARRIVAL), day, F.struct(*columns), "_before").where(
+        ~F.col("_before").eqNullSafe(F.struct(*columns)))
+    dated = neighbour(changed, "Kundennr", list(ARRIVAL), day, F.col("timestamp"), "gueltig_bis", after=True).select(
+        "Kundennr", F.col("timestamp").alias("gueltig_ab"), "gueltig_bis", *columns)
+    first = records.groupBy("Kundennr").agg(F.min("timestamp").alias("gueltig_bis"))
+    undated = existing_clean.where(F.col("Kundennr").isNotNull()).select(*fields).distinct().join(first, "Kundennr", "left").select(
+        "Kundennr", F.lit(None).cast("timestamp").alias("gueltig_ab"), "gueltig_bis", *columns)
+    return undated.unionByName(dated)

@@ -3,6 +3,8 @@ authors with conflicting origins."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,3 +93,24 @@ def author_origin_conflicts(stock_file: DataFrame) -> DataFrame:
     return (pairs.where(F.size("origins") >= 2)
             .select("Autor", F.size("origins").cast("long").alias("n_origins"), "origins",
                     "n_books"))
+
+
+def unknown_references(referring: list[tuple[DataFrame, str, dict[str, str]]], known: dict[str, DataFrame]) -> DataFrame:
+    """Values of referring columns that the table referred to lacks: table_name, column_name, missing_id, n_rows.
+
+    ``referring`` lists tables with their names and, per column, the name of the
+    table it refers to; ``known`` gives that table's keys as its only column.
+    Each table is read once, and its values are counted before they are looked up.
+    """
+    def counted(df: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(target).alias("_target"),
+                                    F.col(c).cast("long").alias("missing_id")) for c, target in columns.items()])
+        return (df.select(F.explode(values).alias("_v")).select(F.lit(name).alias("table_name"), "_v.*")
+                .where(F.col("missing_id").isNotNull())
+                .groupBy("table_name", "column_name", "_target", "missing_id").agg(F.count(F.lit(1)).alias("n_rows")))
+
+    values = reduce(DataFrame.unionByName, [counted(*r) for r in referring])
+    keys = reduce(DataFrame.unionByName, [df.toDF("missing_id").select(F.lit(name).alias("_target"), "missing_id")
+                                          for name, df in known.items()])
+    return values.join(keys, ["_target", "missing_id"], "left_anti").select(
+        "table_name", "column_name", "missing_id", "n_rows")

@@ -699,6 +699,104 @@ SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY "timestamp", "partition
 FROM step3 WHERE is_loan
 """
 
+def _most_common(column: str, rows: str = "TRUE") -> str:
+    return (f"(SELECT {column} FROM texts t WHERE t.Nr = b.Nr AND {column} IS NOT NULL AND {rows} "
+            f"GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)")
+
+
+def _composed(column: str) -> str:
+    text = f"trim(nfc_normalize({column}))"
+    return f"CASE WHEN {text} NOT IN ('', 'None', 'nan', 'NaN') THEN {text} END AS {column}"
+
+
+BOOK_MASTER_SQL = f"""
+WITH {STOCK},
+texts AS (
+  SELECT Nr, Jahr, {_composed('Titel')}, {_composed('Autor')}, {_composed('Herkunft')}, {_composed('Art')}
+  FROM (SELECT DISTINCT ON (ID_Bestand) * FROM stock WHERE ID_Bestand IS NOT NULL AND Nr IS NOT NULL)
+),
+b AS (SELECT b.*, {_most_common('Autor')} AS Autor FROM (SELECT Nr, count(*) AS n_copies FROM texts GROUP BY Nr) b)
+SELECT Nr AS ID_Buch, n_copies, {_most_common('Titel')} AS Titel, Autor,
+       {_most_common('Herkunft', '(b.Autor IS NULL OR t.Autor = b.Autor)')} AS Herkunft,
+       {_most_common('Jahr')} AS Jahr, {_most_common('Art')} AS Art
+FROM b
+"""
+
+FULLY_LENT_BOOKS_SQL = f"""
+WITH {STOCK},
+owned AS (SELECT DISTINCT ID_Bestand, Nr FROM stock WHERE ID_Bestand IS NOT NULL AND Nr IS NOT NULL),
+sizes AS (SELECT Nr, count(*) AS n_copies FROM owned GROUP BY Nr),
+loans AS (
+  SELECT o.Nr, l.ExemplarID AS copy, l.Ausleihdatum AS a, least(coalesce(l.Rueckgabedatum, {AS_OF}), {AS_OF}) AS z
+  FROM ledger_snapshot l JOIN owned o ON l.ExemplarID = o.ID_Bestand
+),
+lent AS (SELECT * FROM loans WHERE z > a),
+moments AS (SELECT Nr, a AS t FROM lent UNION SELECT Nr, z FROM lent),
+spans AS (SELECT Nr, t, lead(t) OVER (PARTITION BY Nr ORDER BY t) AS next FROM moments),
+judged AS (
+  SELECT s.Nr, s.t, s.next, any_value(n_copies) AS n_copies, count(DISTINCT copy) = any_value(n_copies) AS whole
+  FROM spans s JOIN sizes USING (Nr) LEFT JOIN lent l ON l.Nr = s.Nr AND l.a <= s.t AND l.z > s.t
+  GROUP BY s.Nr, s.t, s.next
+),
+starts AS (SELECT *, whole AND NOT coalesce(lag(whole) OVER (PARTITION BY Nr ORDER BY t), FALSE) AS begins FROM judged)
+SELECT Nr AS ID_Buch, n_copies, count(*) FILTER (WHERE begins) AS n_periods,
+       sum(epoch_us(next) - epoch_us(t)) / 3.6e9 AS hours_total, max(t) FILTER (WHERE begins) AS last_from
+FROM starts WHERE whole GROUP BY Nr, n_copies
+"""
+
+BOOKS_BORROWED_TOGETHER_SQL = f"""
+WITH {STOCK},
+borrowed AS (
+  SELECT DISTINCT l.KundenID AS k, c.Nr FROM ledger_snapshot l JOIN copies c ON l.ExemplarID = c.ID_Bestand
+  WHERE c.Nr IS NOT NULL AND l.KundenID IS NOT NULL AND NOT coalesce(l.Fernleihe, FALSE)
+),
+sizes AS (SELECT Nr, count(*) AS n FROM borrowed GROUP BY Nr)
+SELECT a.Nr AS ID_Buch_1, b.Nr AS ID_Buch_2, count(*) AS n_common, any_value(x.n) AS n_borrowers_1,
+       any_value(y.n) AS n_borrowers_2
+FROM borrowed a JOIN borrowed b ON a.k = b.k AND a.Nr < b.Nr JOIN sizes x ON x.Nr = a.Nr JOIN sizes y ON y.Nr = b.Nr
+GROUP BY a.Nr, b.Nr HAVING count(*) > 1
+"""
+
+
+def _unknown(table: str, rows: str, column: str, keys: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, count(*) AS n_rows "
+            f"FROM {rows} WHERE {column} IS NOT NULL AND {column} NOT IN ({keys}) GROUP BY {column}")
+
+
+_CUSTOMER_IDS = "SELECT ID_Kunde FROM kunde WHERE ID_Kunde IS NOT NULL"
+_COPY_IDS = "SELECT ID_Bestand FROM stock WHERE ID_Bestand IS NOT NULL"
+
+FOREIGN_KEY_CHECK_SQL = f"""
+WITH {DECODED}, {TRANSACTIONS}, {EVENTS}, {NEW_CUSTOMERS}, {EXISTING_CUSTOMERS}, {KUNDE}, {STOCK},
+ratings AS ({CORE_RATINGS_SQL.split("WITH " + DECODED)[1]})
+""" + "\nUNION ALL\n".join([
+    _unknown("Leihe", "events", "ID_Kunde", _CUSTOMER_IDS), _unknown("Leihe", "events", "ID_Exemplar", _COPY_IDS),
+    _unknown("Leihe1", "ledger_snapshot", "KundenID", _CUSTOMER_IDS),
+    _unknown("Leihe1", "ledger_snapshot", "ExemplarID", _COPY_IDS),
+    _unknown("Bewertung", "ratings", "ID_Kunde", _CUSTOMER_IDS),
+    _unknown("Bewertung", "ratings", "ID_Buch", "SELECT Nr FROM stock WHERE Nr IS NOT NULL")])
+
+_DETAILS = ("ID_Kunde, Vorname_1, Vorname_2, Nachname, Anrede, Titel, PLZ, Strasse, Hausnr, Mail, Tel, Geschlecht, "
+            "Geburtsdatum, Beruf, PersoNr, PersoValidTo")
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH {DECODED}, {NEW_CUSTOMERS}, {EXISTING_CUSTOMERS},
+arrived AS (
+  SELECT n.*, r."timestamp" AS arrival, row({_DETAILS}) AS details
+  FROM new_customers n JOIN records r ON r.topic = 'Neukunden' AND r."partition" = n."partition" AND r."offset" = n."offset"
+  WHERE Kundennr IS NOT NULL
+),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR CAST(details AS VARCHAR) <> CAST(lag(details) OVER w AS VARCHAR) AS starts
+  FROM arrived WINDOW w AS (PARTITION BY Kundennr ORDER BY arrival, "partition", "offset")
+)
+SELECT Kundennr, arrival AS gueltig_ab, lead(arrival) OVER (PARTITION BY Kundennr ORDER BY arrival, "partition", "offset") AS gueltig_bis,
+       {_DETAILS} FROM compared WHERE starts
+UNION ALL
+SELECT Kundennr, NULL, (SELECT min(arrival) FROM arrived a WHERE a.Kundennr = e.Kundennr), {_DETAILS}
+FROM (SELECT DISTINCT * FROM existing_customers WHERE Kundennr IS NOT NULL) e
+"""
+
 # Query name -> reference SQL, for the jobs of the same names.
 ORACLE_SQL = {
     "decode_message": DECODE_MESSAGE_SQL,
@@ -746,4 +844,9 @@ ORACLE_SQL = {
     "report_loans_by_location": REPORT_LOANS_BY_LOCATION_SQL,
     "report_popularity": REPORT_POPULARITY_SQL,
     "report_genre_popularity": REPORT_GENRE_POPULARITY_SQL,
+    "book_master": BOOK_MASTER_SQL,
+    "fully_lent_books": FULLY_LENT_BOOKS_SQL,
+    "books_borrowed_together": BOOKS_BORROWED_TOGETHER_SQL,
+    "foreign_key_check": FOREIGN_KEY_CHECK_SQL,
+    "customer_history": CUSTOMER_HISTORY_SQL,
 }

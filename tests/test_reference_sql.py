@@ -24,7 +24,8 @@ def test_job_matches_reference_sql(spark, con, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["fact_loans", "loan_ledger", "clean_new_customers",
-                                  "message_rejects"])
+                                  "message_rejects", "book_master", "fully_lent_books",
+                                  "books_borrowed_together", "foreign_key_check", "customer_history"])
 def test_odd_rows_match_reference_sql(spark, name):
     folder = load_folder("odd")
     df = getattr(jobs, name)(spark, folder)
