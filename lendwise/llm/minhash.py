@@ -14,14 +14,17 @@ bounded size, and only links that join what was apart leave a task.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from lendwise.llm import words as w
 from lendwise.llm.components import smallest_reachable
@@ -62,13 +65,19 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, shingle: int, kept: int |
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (node, size, hashes) as one row for each hash."""
+    """Rows (node, size, band, hashes) as one row for each hash."""
     for batch in batches:
         sketches = [np.frombuffer(x.as_py(), np.int64) for x in batch.column("hashes")]
         row = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([*sketches, np.empty(0, np.int64)])), *(batch.column(c).take(pa.array(row)) for c in ("node", "size"))],
-            ["value", "node", "size"])
+            [pa.array(np.concatenate([*sketches, np.empty(0, np.int64)])), *(batch.column(c).take(pa.array(row)) for c in ("node", "size", "band"))],
+            ["value", "node", "size", "band"])
+
+
+@F.pandas_udf(BinaryType())
+def _upper_halves(hashes: pd.Series) -> pd.Series:
+    """The upper 32 bits of each hash, which are enough to estimate by and take half the room."""
+    return hashes.map(lambda x: (np.frombuffer(x, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes())
 
 
 def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +85,8 @@ def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         pairs = []
         for members in batch.column("members").to_pylist():
-            members = [(m["node"], np.frombuffer(m["hashes"], np.uint64).tolist()) for m in members]
-            members = sorted((node, values, set(values), values[-1] if len(values) == SKETCH else 1 << 64) for node, values in members)
+            members = [(m["node"], len(m["upper"]) // 4, np.unique(np.frombuffer(m["upper"], np.uint32)).tolist()) for m in members]
+            members = sorted((node, values, set(values), values[-1] if n == SKETCH else 1 << 32) for node, n, values in members)
             for k, (a, some, held, top) in enumerate(members):
                 for b, others, held_too, top_too in members[k + 1:]:
                     # Up to the smaller of both last values, the two sketches hold all of the union.
@@ -131,15 +140,21 @@ def _piece_links(percent: int):
     return run
 
 
-def _rare_values(nodes: DataFrame) -> DataFrame:
+def _rare_values(nodes: DataFrame, percent: int) -> DataFrame:
     """Rows (value, node, size): the lists that each document enters.
 
-    Of a sketch's values, those that fewest documents hold are taken; two
+    Similar documents have similar sizes, so each value has a list for every band
+    of sizes, and a document near the end of its band enters the next one too.  Of
+    a sketch's values, those that fewest documents of the band hold are taken; two
     sketches that share ``LEAST_SHARED`` of their values share one of these.
     """
-    held = nodes.mapInArrow(_values, "value long, node binary, size long")
+    ratio = 100 / percent
+    band = lambda size: F.floor(F.log(size) / (2 * math.log(max(ratio, 1.1)))).cast("int")
+    bands = F.array_distinct(F.array(band(F.col("size")), band(F.col("size") * (ratio + 1e-6))))
+    held = nodes.select("node", "size", "hashes", F.explode(bands).alias("band")).mapInArrow(
+        _values, "value long, node binary, size long, band int").withColumn("value", F.xxhash64("value", "band"))
     common = held.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    of_node = Window.partitionBy("node")
+    of_node = Window.partitionBy("node", "band")
     left_out = F.floor(F.least("size", F.lit(SKETCH)) * LEAST_SHARED)
     return held.join(common, "value").select(
         "value", "node", "size", F.row_number().over(of_node.orderBy("n", "value")).alias("rank"),
@@ -166,11 +181,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marks = stored(_sets(docs, id_col, text_col, shingle, SKETCH), "sketches")
     nodes = stored(marks.where("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.first("size").alias("size"), F.first("hashes").alias("hashes")), "nodes")
-    rare = stored(_rare_values(nodes), "rare-values")
+    rare = stored(_rare_values(nodes, percent), "rare-values")
     lists = rare.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total")).where("n > 1")
 
-    members = rare.join(lists.where(F.col("n") <= short_list), "value").join(nodes.select("node", "hashes"), "node")
-    pairs = stored(members.groupBy("value").agg(F.collect_list(F.struct("node", "hashes")).alias("members")).mapInArrow(
+    members = rare.join(lists.where(F.col("n") <= short_list), "value").join(
+        nodes.select("node", _upper_halves("hashes").alias("upper")), "node")
+    pairs = stored(members.groupBy("value").agg(F.collect_list(F.struct("node", "upper")).alias("members")).mapInArrow(
         _maybe_similar, "a binary, b binary").distinct(), "pairs")
     # Members of a long list are dealt to pieces, and every two pieces meet in a task of their own.
     pieces, own = F.ceil(F.col("total") / piece), F.pmod(F.xxhash64("node"), F.col("pieces"))
@@ -183,7 +199,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids = nodes.join(wanted, "node").select(F.col("least").alias("_id")).distinct()
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = stored(_sets(texts.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"), "doc_id", "text", shingle, None)
-                  .select("node", "hashes").dropDuplicates(["node"]), "sets")
+                  .select("node", "hashes"), "sets")
+    if not sets.groupBy("node").count().where("count > 1").isEmpty():  # only where ids repeat
+        sets = sets.dropDuplicates(["node"])
 
     near = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").mapInArrow(
         _confirmed(percent), "a binary, b binary")
