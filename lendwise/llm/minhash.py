@@ -24,7 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from lendwise.llm import words as w
 from lendwise.llm.components import smallest_reachable
@@ -50,28 +50,30 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
             yield hashes[a:b]
 
 
-def _sets(docs: DataFrame, id_col: str, text_col: str, shingle: int, kept: int | None) -> DataFrame:
-    """Rows (doc_id, node, size, hashes): ``node`` names a set, ``hashes`` are its ``kept`` smallest (default: all)."""
+def _sets(docs: DataFrame, shingle: int, kept: int | None) -> DataFrame:
+    """``docs`` with (node, size, hashes) instead of ``text``: ``node`` names a set, ``hashes`` are its ``kept`` smallest (default: all)."""
+    others = docs.drop("text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(xxhash.xxh3_128_digest(s.tobytes()), len(s), s[:kept].tobytes()) for s in shingle_sets(batch.column(1), shingle)]
+            found = [(xxhash.xxh3_128_digest(s.tobytes()), len(s), s[:kept].tobytes()) for s in shingle_sets(batch.column(0), shingle)]
             columns = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.binary(), pa.int64(), pa.binary())))],
-                ["doc_id", "node", "size", "hashes"])
+                [*batch.columns[1:], *(pa.array(c, k) for c, k in zip(columns, (pa.binary(), pa.int64(), pa.binary())))],
+                [*batch.schema.names[1:], "node", "size", "hashes"])
 
-    return docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(
-        run, "doc_id long, node binary, size long, hashes binary")
+    return docs.select("text", *others.columns).mapInArrow(
+        run, StructType([*others.schema, *StructType.fromDDL("node binary, size long, hashes binary")]))
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (node, size, band, hashes) as one row for each hash."""
+    """Rows (entry, size, band, hashes) as one row for each hash of each band."""
     for batch in batches:
         sketches = [np.frombuffer(x.as_py(), np.int64) for x in batch.column("hashes")]
         row = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([*sketches, np.empty(0, np.int64)])), *(batch.column(c).take(pa.array(row)) for c in ("node", "size", "band"))],
-            ["value", "node", "size", "band"])
+            [pa.array(np.concatenate([*sketches, np.empty(0, np.int64)])), *(batch.column(c).take(pa.array(row)) for c in ("entry", "size", "band"))],
+            ["value", "entry", "size", "band"])
 
 
 @F.pandas_udf(BinaryType())
@@ -85,8 +87,8 @@ def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         pairs = []
         for members in batch.column("members").to_pylist():
-            members = [(m["node"], len(m["upper"]) // 4, np.unique(np.frombuffer(m["upper"], np.uint32)).tolist()) for m in members]
-            members = sorted((node, values, set(values), values[-1] if n == SKETCH else 1 << 32) for node, n, values in members)
+            members = [(m["number"], len(m["upper"]) // 4, np.unique(np.frombuffer(m["upper"], np.uint32)).tolist()) for m in members]
+            members = sorted((number, values, set(values), values[-1] if n == SKETCH else 1 << 32) for number, n, values in members)
             for k, (a, some, held, top) in enumerate(members):
                 for b, others, held_too, top_too in members[k + 1:]:
                     # Up to the smaller of both last values, the two sketches hold all of the union.
@@ -94,7 +96,7 @@ def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     if both >= LEAST_SHARED * (bisect_right(some, end) + bisect_right(others, end) - both):
                         pairs.append((a, b))
         a, b = zip(*pairs) if pairs else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def _confirmed(percent: int):
@@ -134,14 +136,14 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def _piece_links(percent: int):
     def run(piece: pa.Table) -> pa.Table:
-        nodes = piece["node"].to_pylist()
+        numbers = piece["number"].to_pylist()
         links = links_within([np.frombuffer(x, np.uint64) for x in piece["hashes"].to_pylist()], percent)
-        return pa.table({c: pa.array([nodes[link[k]] for link in links], pa.binary()) for k, c in enumerate("ab")})
+        return pa.table({c: pa.array([numbers[link[k]] for link in links], pa.int64()) for k, c in enumerate("ab")})
     return run
 
 
 def _rare_values(nodes: DataFrame, percent: int) -> DataFrame:
-    """Rows (value, node, size): the lists that each document enters.
+    """Rows (value, number, size): the lists that each set enters.
 
     Similar documents have similar sizes, so each value has a list for every band
     of sizes, and a document near the end of its band enters the next one too.  Of
@@ -151,14 +153,17 @@ def _rare_values(nodes: DataFrame, percent: int) -> DataFrame:
     ratio = 100 / percent
     band = lambda size: F.floor(F.log(size) / (2 * math.log(max(ratio, 1.1)))).cast("int")
     bands = F.array_distinct(F.array(band(F.col("size")), band(F.col("size") * (ratio + 1e-6))))
-    held = nodes.select("node", "size", "hashes", F.explode(bands).alias("band")).mapInArrow(
-        _values, "value long, node binary, size long, band int").withColumn("value", F.xxhash64("value", "band"))
+    entries = nodes.select("number", "size", "hashes", F.posexplode(bands).alias("which", "band")).select(
+        (F.col("number") * 2 + F.col("which")).alias("entry"), F.col("size").cast("int"), "band", "hashes")
+    held = entries.mapInArrow(_values, "value long, entry long, size int, band int").select(
+        F.xxhash64("value", "band").alias("value"), "entry", "size")
     common = held.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    of_node = Window.partitionBy("node", "band")
+    of_entry = Window.partitionBy("entry")
     left_out = F.floor(F.least("size", F.lit(SKETCH)) * LEAST_SHARED)
     return held.join(common, "value").select(
-        "value", "node", "size", F.row_number().over(of_node.orderBy("n", "value")).alias("rank"),
-        (F.count(F.lit(1)).over(of_node) - left_out).alias("last")).where("rank <= last").select("value", "node", "size")
+        "value", "entry", "size", F.row_number().over(of_entry.orderBy("n", "value")).alias("rank"),
+        (F.count(F.lit(1)).over(of_entry) - left_out).alias("last")).where("rank <= last").select(
+        "value", F.shiftright("entry", 1).alias("number"), "size")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
@@ -178,35 +183,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    marks = stored(_sets(docs, id_col, text_col, shingle, SKETCH), "sketches")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
+        "key", F.xxhash64("doc_id", "text"))
+    marks = stored(_sets(texts, shingle, SKETCH), "sketches")
+    # From here on a number stands for each set: it takes less room in a shuffle than the set's name.
     nodes = stored(marks.where("size > 0").groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.first("size").alias("size"), F.first("hashes").alias("hashes")), "nodes")
+        F.min("doc_id").alias("least"), F.min("key").alias("key"), F.first("size").alias("size"), F.first("hashes").alias("hashes")).withColumn(
+        "number", F.monotonically_increasing_id()), "nodes")
     rare = stored(_rare_values(nodes, percent), "rare-values")
     lists = rare.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total")).where("n > 1")
 
     members = rare.join(lists.where(F.col("n") <= short_list), "value").join(
-        nodes.select("node", _upper_halves("hashes").alias("upper")), "node")
-    pairs = stored(members.groupBy("value").agg(F.collect_list(F.struct("node", "upper")).alias("members")).mapInArrow(
-        _maybe_similar, "a binary, b binary").distinct(), "pairs")
+        nodes.select("number", _upper_halves("hashes").alias("upper")), "number")
+    pairs = stored(members.groupBy("value").agg(F.collect_list(F.struct("number", "upper")).alias("members")).mapInArrow(
+        _maybe_similar, "a long, b long").distinct(), "pairs")
     # Members of a long list are dealt to pieces, and every two pieces meet in a task of their own.
-    pieces, own = F.ceil(F.col("total") / piece), F.pmod(F.xxhash64("node"), F.col("pieces"))
+    pieces, own = F.ceil(F.col("total") / piece), F.pmod(F.xxhash64("number"), F.col("pieces"))
     long_lists = stored(rare.join(lists.where(F.col("n") > short_list), "value").withColumn("pieces", pieces).withColumn(
         "own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))).select(
-        "value", (F.least("own", "other") * F.col("pieces") + F.greatest("own", "other")).alias("cell"), "node"), "long-lists")
+        "value", (F.least("own", "other") * F.col("pieces") + F.greatest("own", "other")).alias("cell"), "number"), "long-lists")
 
     # Full sets are made again, for the documents that need them: a text takes less room than its set.
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(long_lists.select("node")).distinct()
-    ids = nodes.join(wanted, "node").select(F.col("least").alias("_id")).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = stored(_sets(texts.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"), "doc_id", "text", shingle, None)
-                  .select("node", "hashes").dropDuplicates(["node"]), "sets")
+    wanted = pairs.select(F.col("a").alias("number")).union(pairs.select("b")).union(long_lists.select("number")).distinct()
+    chosen = nodes.join(wanted, "number").select("key", "number", F.col("node").alias("_node"))
+    sets = stored(_sets(texts.join(chosen, "key"), shingle, None).where("node = _node").select("number", "hashes"), "sets")
+    if not sets.groupBy("number").count().where("count > 1").isEmpty():  # rows that share id and text
+        sets = sets.dropDuplicates(["number"])
 
     near = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").mapInArrow(
-        _confirmed(percent), "a binary, b binary")
-    dense = long_lists.join(sets, "node").groupBy("value", "cell").applyInArrow(_piece_links(percent), "a binary, b binary")
+        _confirmed(percent), "a long, b long")
+    dense = long_lists.join(sets, "number").groupBy("value", "cell").applyInArrow(_piece_links(percent), "a long, b long")
     joined = smallest_reachable(near.unionByName(dense))
-    named = nodes.join(joined, "node", "left").select(
-        F.col("node").alias("_node"), "least", F.coalesce("component", "node").alias("component"))
+    named = nodes.join(joined, nodes["number"] == joined["node"], "left").select(
+        nodes["node"].alias("_node"), "least", F.coalesce("component", "number").alias("component"))
     owners = named.groupBy(F.col("component").alias("_component")).agg(F.min("least").alias("_owner"))
     owned = named.join(owners, named["component"] == owners["_component"]).select("_node", "_owner")
     component = F.when(F.col("size") > 0, F.col("_owner")).otherwise(F.col("doc_id"))
