@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.columns import SPACE, one_row_each
 
-#: Bytes of text that one trie may hold before it hands over its largest subtree.
+#: Bytes of memory that one trie may take before it hands over its largest subtree.
 TRIE_BYTES = 64 << 20
+#: Memory of a node besides the text of its label: the objects, and its place among its parent's children.
+NODE_BYTES = 200
+
+
+_LEAF: dict[int, _Node] = {}  # shared by all nodes without children, and never changed
 
 
 class _Node:
     __slots__ = ("label", "children", "owner", "count")
 
     def __init__(self, label: bytes):
-        self.label, self.children, self.owner, self.count = label, {}, None, 0
+        self.label, self.children, self.owner, self.count = label, _LEAF, None, 0
 
 
 def _shared(a: bytes, b: bytes, start: int) -> int:
@@ -53,15 +58,19 @@ class PatriciaTrie:
         while at < len(key):
             child = node.children.get(key[at])
             if child is None:
-                child = node.children[key[at]] = _Node(key[at:])
-                self.held += len(child.label)
+                child = _Node(key[at:])
+                if node.children is _LEAF:
+                    node.children = {}
+                node.children[key[at]] = child
+                self.held += len(child.label) + NODE_BYTES
                 at = len(key)
             else:
                 same = _shared(child.label, key, at)
                 if same < len(child.label):  # the edge splits where the texts part
                     upper = node.children[key[at]] = _Node(child.label[:same])
                     child.label = child.label[same:]
-                    upper.children[child.label[0]] = child
+                    upper.children = {child.label[0]: child}
+                    self.held += NODE_BYTES
                     child = upper
                 at += same
             node = child
@@ -85,7 +94,7 @@ class PatriciaTrie:
             total, stack = 0, [node]
             while stack:
                 node = stack.pop()
-                total += len(node.label)
+                total += len(node.label) + NODE_BYTES
                 stack += node.children.values()
             return total
 

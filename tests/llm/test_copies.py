@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -37,6 +38,18 @@ def test_trie_keeps_texts_and_smallest_owners():
     assert [(t, (o, n)) for t, o, n in trie.take()] == sorted(want.items())
 
 
+def test_trie_counts_the_memory_of_short_texts():
+    texts = [xxhash.xxh3_128_digest(str(k)) for k in range(100_000)]
+    tracemalloc.start()
+    trie = exact_dedup.PatriciaTrie()
+    for k, text in enumerate(texts):
+        trie.insert(text, k, 1)
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert 0.7 * trie.held < taken < 1.2 * trie.held
+    assert sum(1 for _ in trie.spill()) + sum(1 for _ in trie.take()) == len(texts)
+
+
 def test_fingerprints_follow_the_bits_of_all_shingles():
     def plain(text: str) -> int:
         words = [x for x in SPACES.split(text.translate({k: k + 32 for k in range(65, 91)})) if x]
