@@ -20,7 +20,7 @@ from lendwise.operators import records as R
 from lendwise.operators.numbering import dense_ids
 from lendwise.operators.relational import broadcast_if_small
 from lendwise.plans import core, customers as CM, ledger as LP, lending as LN, loading as LO, mart as MP, quality as Q
-from lendwise.plans import purchasing as PU, ratings as RV, recommendations as RC, reports as RP
+from lendwise.plans import purchasing as PU, ratings as RV, recommendations as RC, reports as RP, reviews as RW
 from lendwise.sources import catalogue as CT, landing as LD, tables as TB, topics as TP
 from lendwise.sources.warehouse import Warehouse
 
@@ -439,6 +439,11 @@ def book_recommendations(spark: SparkSession, data_dir: str, wh: Warehouse | Non
     return RC.recommend(wh, _stock(spark, data_dir), loans, core.ratings(decoded))
 
 
+def review_scores(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """A score for each review that was sent without one, learned from the scored reviews."""
+    return RW.estimate_scores(_warehouse(spark, wh, "review_scores"), core.ratings(_decoded(spark, data_dir)))
+
+
 # --- landing files ----------------------------------------------------------
 
 def _files(spark, data_dir):

@@ -17,6 +17,25 @@ DETAILS = ["Vorname_1", "Vorname_2", "Nachname", "Anrede", "Titel", "PLZ", "Stra
            "Geschlecht", "Geburtsdatum", "Beruf", "PersoNr", "PersoValidTo"]
 
 
+def master_rows(clean: DataFrame, arrived: bool) -> DataFrame:
+    """Each cleaned customer row as a master of its own; ``arrived`` rows carry the arrival columns."""
+    arrival = [(F.col(n) if arrived else F.lit(None)).cast(t).alias(n) for n, t in ARRIVAL.items()]
+    fields = [F.col(c).cast(S.CUSTOMER[c].dataType).alias(c) for c in DETAILS]
+    return clean.select(F.col("Kundennr").cast("long").alias("Kundennr"), F.col("ID_Kunde").cast("long").alias("ID_Kunde"),
+                        F.lit(1).cast("long").alias("n_rows"), F.struct(F.struct(*arrival).alias("_arrival"), *fields).alias("_row"))
+
+
+def merged_masters(rows: DataFrame) -> DataFrame:
+    """Master rows merged by customer number; merged rows can be merged again."""
+    # The newest row is found by a partial aggregation: nulls sort before all arrivals.
+    return rows.groupBy("Kundennr").agg(
+        F.min("ID_Kunde").alias("ID_Kunde"), F.sum("n_rows").alias("n_rows"), F.max("_row").alias("_row"))
+
+
+def master_table(merged: DataFrame) -> DataFrame:
+    return merged.select("Kundennr", "ID_Kunde", "n_rows", *[f"_row.{c}" for c in DETAILS])
+
+
 def write_master(wh: Warehouse, existing_clean: DataFrame, new_clean: DataFrame) -> DataFrame:
     """Writes and returns the customer master.
 
@@ -25,19 +44,10 @@ def write_master(wh: Warehouse, existing_clean: DataFrame, new_clean: DataFrame)
     Two more tables hold the kept id of every customer id, and the rows that
     have no customer number.
     """
-    def rows(df: DataFrame, *arrival) -> DataFrame:
-        fields = [F.col(c).cast(S.CUSTOMER[c].dataType).alias(c) for c in ("Kundennr", "ID_Kunde", *DETAILS)]
-        return df.select(*fields, F.struct(*[a.cast(t).alias(n) for a, (n, t) in zip(arrival, ARRIVAL.items())])
-                         .alias("_arrival"))
-
-    known = rows(existing_clean, *[F.lit(None)] * len(ARRIVAL)).unionByName(rows(new_clean, *map(F.col, ARRIVAL)))
-    wh.replace(known.where(F.col("Kundennr").isNull()).drop("_arrival"), UNNUMBERED)
+    known = master_rows(existing_clean, False).unionByName(master_rows(new_clean, True))
+    wh.replace(master_table(known.where(F.col("Kundennr").isNull())).drop("n_rows"), UNNUMBERED)
     numbered = known.where(F.col("Kundennr").isNotNull())
-    # The newest row is found by a partial aggregation: nulls sort before all arrivals.
-    master = wh.replace(numbered.groupBy("Kundennr").agg(
-        F.min("ID_Kunde").alias("ID_Kunde"), F.count(F.lit(1)).alias("n_rows"),
-        F.max(F.struct("_arrival", *DETAILS)).alias("_row"))
-        .select("Kundennr", "ID_Kunde", "n_rows", *[f"_row.{c}" for c in DETAILS]), MASTER)
+    master = wh.replace(master_table(merged_masters(numbered)), MASTER)
     ids = numbered.where(F.col("ID_Kunde").isNotNull()).select("ID_Kunde", "Kundennr").distinct()
     wh.replace(ids.join(master.select("Kundennr", F.col("ID_Kunde").alias("kept_ID_Kunde")), "Kundennr")
                .select("ID_Kunde", "kept_ID_Kunde"), ID_MAP)

@@ -96,6 +96,23 @@ def test_streamed_ledger_equals_the_batch_for_any_split(spark, warehouse, monkey
     assert sorted(open_now.select("offset").collect()) == sorted(still_open.collect())
 
 
+@pytest.mark.parametrize("merge_every", [16, 2])
+def test_current_tables_hold_the_newest_row_of_each_key(spark, warehouse, monkeypatch, merge_every):
+    """Newer records may be read first; neither a replay nor a restart changes anything."""
+    from lendwise.streaming import current
+    monkeypatch.setattr(current, "MERGE_EVERY", merge_every)
+    rows = [(n * 7 % 5, n * 11 % 23, n) for n in range(23)]
+    frame = lambda some: spark.createDataFrame(some, "ID_Kunde long, at long, value long").select(
+        "ID_Kunde", F.col("ID_Kunde").alias("ID_Buch"), F.struct("at", "value").alias("newest"))
+    newest = lambda some: {k: max((at, v) for key, at, v in some if key == k) for k in {r[0] for r in some}}
+    for number, end in enumerate([6, 6, 13, 14, 20, 23]):
+        table = current.CurrentTable(warehouse, "Bewertung", stream_jobs._newest_ratings, frame(rows[:2]))
+        first = [2, 6, 6, 13, 14, 20][number]
+        for _ in range(2):  # the second time as a replay
+            table.put(frame(rows[first:end]), number)
+        assert {r["ID_Kunde"]: tuple(r["newest"]) for r in table.read().collect()} == newest(rows[:end])
+
+
 def test_records_captured_again_in_a_later_batch_are_left_out(spark, warehouse):
     from lendwise.streaming.applied import new_records
     log = _loans(spark, [0, 1, 2, 32767, 32768, 32769, 100_000])
