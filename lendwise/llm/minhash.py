@@ -38,6 +38,8 @@ SKETCH = 32
 LEAST_SHARED = 0.3
 #: Documents of a list that are paired; longer lists are compared in pieces.
 SHORT_LIST = 32
+#: Up to so many sets with candidates, their names are broadcast (about 70 MB); beyond, texts are shuffled to meet them.
+BROADCAST_ROWS = 1_000_000
 #: Shingles of one piece.
 PIECE = 1 << 19
 
@@ -205,8 +207,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Full sets are made again, for the documents that need them: a text takes less room than its set.
     wanted = pairs.select(F.col("a").alias("number")).union(pairs.select("b")).union(long_lists.select("number")).distinct()
-    chosen = nodes.join(wanted, "number").select("key", "number", F.col("node").alias("_node"))
-    sets = stored(_sets(texts.join(chosen, "key"), shingle, None).where("node = _node").select("number", "hashes"), "sets")
+    chosen = stored(nodes.join(wanted, "number").select("key", "number", F.col("node").alias("_node")), "chosen")
+    few = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
+    sets = stored(_sets(texts.join(few, "key"), shingle, None).where("node = _node").select("number", "hashes"), "sets")
     if not sets.groupBy("number").count().where("count > 1").isEmpty():  # rows that share id and text
         sets = sets.dropDuplicates(["number"])
 
