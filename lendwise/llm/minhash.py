@@ -52,13 +52,26 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
             yield hashes[a:b]
 
 
+def packed(hashes: np.ndarray) -> bytes:
+    """The upper six bytes of each hash.  Of 280 million pairs of sets of 1,000 shingles, one has different shingles that look equal."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The hashes that were packed, with zeros for what was left out."""
+    hashes = np.zeros((len(data) // 6, 8), np.uint8)
+    hashes[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return hashes.view(np.uint64).ravel()
+
+
 def _sets(docs: DataFrame, shingle: int, kept: int | None) -> DataFrame:
-    """``docs`` with (node, size, hashes) instead of ``text``: ``node`` names a set, ``hashes`` are its ``kept`` smallest (default: all)."""
+    """``docs`` with (node, size, hashes) instead of ``text``: ``node`` names a set, ``hashes`` are its ``kept`` smallest (None: all, packed)."""
     others = docs.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(xxhash.xxh3_128_digest(s.tobytes()), len(s), s[:kept].tobytes()) for s in shingle_sets(batch.column(0), shingle)]
+            found = [(xxhash.xxh3_128_digest(s.tobytes()), len(s), s[:kept].tobytes() if kept else packed(s))
+                     for s in shingle_sets(batch.column(0), shingle)]
             columns = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], *(pa.array(c, k) for c, k in zip(columns, (pa.binary(), pa.int64(), pa.binary())))],
@@ -78,10 +91,15 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["value", "entry", "size", "band"])
 
 
+def rounded(hashes: np.ndarray) -> np.ndarray:
+    """Each hash in 16 bits, by its size and its ten leading digits, so larger hashes never get smaller numbers."""
+    return np.maximum((hashes.astype(np.float32).view(np.uint32) >> 13).astype(np.int64) - (128 << 10), 0).astype(np.uint16)
+
+
 @F.pandas_udf(BinaryType())
-def _upper_halves(hashes: pd.Series) -> pd.Series:
-    """The upper 32 bits of each hash, which are enough to estimate by and take half the room."""
-    return hashes.map(lambda x: (np.frombuffer(x, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes())
+def _rounded(hashes: pd.Series) -> pd.Series:
+    """Rounded hashes are enough to estimate by and take a quarter of the room."""
+    return hashes.map(lambda x: rounded(np.frombuffer(x, np.uint64)).tobytes())
 
 
 def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +107,7 @@ def _maybe_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         pairs = []
         for members in batch.column("members").to_pylist():
-            members = [(m["number"], len(m["upper"]) // 4, np.unique(np.frombuffer(m["upper"], np.uint32)).tolist()) for m in members]
+            members = [(m["number"], len(m["rough"]) // 2, np.unique(np.frombuffer(m["rough"], np.uint16)).tolist()) for m in members]
             members = sorted((number, values, set(values), values[-1] if n == SKETCH else 1 << 32) for number, n, values in members)
             for k, (a, some, held, top) in enumerate(members):
                 for b, others, held_too, top_too in members[k + 1:]:
@@ -107,7 +125,7 @@ def _confirmed(percent: int):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("a_set"), batch.column("b_set")):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+                a, b = unpacked(a.as_py()), unpacked(b.as_py())
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -139,7 +157,7 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def _piece_links(percent: int):
     def run(piece: pa.Table) -> pa.Table:
         numbers = piece["number"].to_pylist()
-        links = links_within([np.frombuffer(x, np.uint64) for x in piece["hashes"].to_pylist()], percent)
+        links = links_within([unpacked(x) for x in piece["hashes"].to_pylist()], percent)
         return pa.table({c: pa.array([numbers[link[k]] for link in links], pa.int64()) for k, c in enumerate("ab")})
     return run
 
@@ -196,8 +214,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lists = rare.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total")).where("n > 1")
 
     members = rare.join(lists.where(F.col("n") <= short_list), "value").join(
-        nodes.select("number", _upper_halves("hashes").alias("upper")), "number")
-    pairs = stored(members.groupBy("value").agg(F.collect_list(F.struct("number", "upper")).alias("members")).mapInArrow(
+        nodes.select("number", _rounded("hashes").alias("rough")), "number")
+    pairs = stored(members.groupBy("value").agg(F.collect_list(F.struct("number", "rough")).alias("members")).mapInArrow(
         _maybe_similar, "a long, b long").distinct(), "pairs")
     # Members of a long list are dealt to pieces, and every two pieces meet in a task of their own.
     pieces, own = F.ceil(F.col("total") / piece), F.pmod(F.xxhash64("number"), F.col("pieces"))

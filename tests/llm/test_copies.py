@@ -147,3 +147,12 @@ def test_similar_documents_join_what_brute_force_joins(spark, rows, short_list,
     found = minhash.near_duplicates(docs, short_list=short_list, piece=piece).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {
         k: (len(sets[k]), least[k], k == least[k]) for k in range(len(texts))}
+
+
+def test_hashes_that_travel_are_short_and_keep_their_order():
+    hashes = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 1000, np.uint64))
+    assert len(minhash.packed(hashes)) == 6000
+    assert (minhash.unpacked(minhash.packed(hashes)) >> np.uint64(16) == hashes >> np.uint64(16)).all()
+    ends = np.array([0, 1, 2, *hashes, (1 << 64) - 1], np.uint64)
+    rough = minhash.rounded(np.sort(ends))
+    assert rough.dtype == np.uint16 and (np.diff(rough.astype(int)) >= 0).all() and len(set(rough.tolist())) > 600
