@@ -97,6 +97,28 @@ def test_book_pairs_do_not_depend_on_blocks(spark):
         assert {(r.a, r.b): r.n for r in rows} == want and len(rows) == len(want)
 
 
+def _readers():
+    """Made-up customers: three with many books, of which they share some, and ten with few."""
+    rng = random.Random(4)
+    return {c: set(rng.sample(range(60), (40, 25, 25)[c] if c < 3 else 4)) for c in range(13)}
+
+
+def test_pairs_of_several_customers_are_whole_whoever_is_busy(spark):
+    books = _readers()
+    counts = Counter(p for b in books.values() for p in combinations(sorted(b), 2))
+    borrowed = spark.createDataFrame([(c, b) for c, all_ in books.items() for b in all_], "customer long, book long")
+    for busy in (0, 10, 30, 512):
+        rows = purchasing.shared_pairs(borrowed, busy).collect()
+        assert {(r.a, r.b): r.n for r in rows} == {p: n for p, n in counts.items() if n > 1} and rows
+
+
+def test_books_of_one_busy_customer_are_not_paired(spark):
+    # All pairs of these books would be five billion rows.
+    one = spark.range(100_000).select(F.lit(1).cast("long").alias("customer"), F.col("id").alias("book"))
+    others = spark.createDataFrame([(2, 5), (2, 7), (3, 7), (3, 9), (3, 200_000)], "customer long, book long")
+    assert {tuple(r) for r in purchasing.shared_pairs(one.union(others)).collect()} == {(5, 7, 2), (7, 9, 2)}
+
+
 def test_blocked_windows(spark):
     rows = [(k, t, (t * 7) % 5 - 2) for k in (None, 1, 2) for t in range(0, 40, 3 if k == 1 else 1)]
     df = spark.createDataFrame(rows, "k long, t long, v long")
