@@ -119,6 +119,19 @@ def test_books_of_one_busy_customer_are_not_paired(spark):
     assert {tuple(r) for r in purchasing.shared_pairs(one.union(others)).collect()} == {(5, 7, 2), (7, 9, 2)}
 
 
+def test_nearest_books_are_those_of_all_pairs(spark):
+    books, nearest = _readers(), 5
+    share = {b: (b * 7 % 10 + 1) / 100 for b in range(60)}
+    counts = Counter(p for all_ in books.values() for a in all_ for b in all_ if a != b for p in [(a, b)])
+    want = {g: sorted((-n, share[b], b) for (a, b), n in counts.items() if a == g)[:nearest] for g in share}
+    liked = spark.createDataFrame([(c, b) for c, all_ in books.items() for b in all_], "customer long, book long")
+    shares = spark.createDataFrame(list(share.items()), "book long, share double")
+    common = spark.createDataFrame([(*p, n) for p, n in counts.items() if n > 1], "given long, book long, n long")
+    rows = common.join(shares, "book").select("given", "book", "share", "n").union(
+        recommendations._pairs_of_one(liked, shares, common, nearest)).collect()
+    assert {g: sorted((-r.n, r.share, r.book) for r in rows if r.given == g)[:nearest] for g in share} == want
+
+
 def test_blocked_windows(spark):
     rows = [(k, t, (t * 7) % 5 - 2) for k in (None, 1, 2) for t in range(0, 40, 3 if k == 1 else 1)]
     df = spark.createDataFrame(rows, "k long, t long, v long")
