@@ -33,8 +33,10 @@ def append_per_file(scanned: DataFrame, wh: Warehouse, table: str) -> DataFrame:
     read; only the list of file paths reaches the driver."""
     folder = wh.scratch(f"ratings-{uuid.uuid4().hex[:12]}")
     scanned.withColumn("folder", F.xxhash64("path")).write.partitionBy("folder").parquet(folder)
-    scanned = wh.spark.read.schema(scanned.withColumn("folder", F.lit(0).cast("long")).schema).parquet(folder)
-    paths = [r["path"] for r in scanned.select("path").distinct().orderBy("path").collect()]
-    for path in paths:
-        wh.append(conform(scanned.where((F.col("folder") == F.xxhash64(F.lit(path))) & (F.col("path") == path)), S.RATING), table)
+    parsed = wh.spark.read.schema(scanned.withColumn("folder", F.lit(0).cast("long")).schema).parquet(folder)
+    files = parsed.select("path", "folder").distinct().orderBy("path").collect()
+    for path, part in files:
+        # Each write opens its own folder only, however many files there are.
+        rows = wh.spark.read.schema(scanned.schema).parquet(f"{folder}/folder={part}").where(F.col("path") == path)
+        wh.add(conform(rows, S.RATING), table)
     return wh.read(table)

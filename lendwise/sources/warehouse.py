@@ -104,12 +104,17 @@ class Warehouse:
         self._commit(table, version)
         return self.read(table)
 
-    def append(self, df: DataFrame, table: str) -> DataFrame:
-        """Add ``df`` to the table, creating it on the first write."""
+    def add(self, df: DataFrame, table: str) -> None:
+        """Add ``df`` to the table, creating it on the first write, without opening the table."""
         version = self.location(table)
         if version is None:
-            return self.replace(df, table)
-        df.write.mode("append").parquet(version)
+            self.replace(df, table)
+        else:
+            df.write.mode("append").parquet(version)
+
+    def append(self, df: DataFrame, table: str) -> DataFrame:
+        """Add ``df`` to the table, creating it on the first write, and return the table."""
+        self.add(df, table)
         return self.read(table)
 
     def write_once(self, df: DataFrame, table: str) -> bool:

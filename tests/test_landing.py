@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendwise.sources import landing as LD
-from lendwise.plans import loading as LO
+from lendwise.plans import loading as LO, ratings as RV
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -170,3 +170,13 @@ def test_a_file_cut_into_many_blocks_gives_the_same_records(spark, tmp_path):
     whole = spark.createDataFrame(list(contents.items()), "path string, content binary")
     want = {(r["path"], r["rec_no"]): r["record"] for r in LD.records(LD.decoded_text(whole)).collect()}
     assert found == want and len(want) > 200
+
+
+def test_ratings_are_appended_without_opening_the_table_each_time(spark, warehouse, monkeypatch):
+    rows = spark.createDataFrame([(f"/landing/{k}/Bewertung.csv", 1, k, 1, 5, None) for k in range(5)],
+                                 "path string, record long, ID_Kunde long, ID_Buch long, Wertung int, Rezension string")
+    opened, read = [], warehouse.read
+    monkeypatch.setattr(warehouse, "read", lambda table: opened.append(table) or read(table))
+    got = RV.append_per_file(rows, warehouse, "Bewertung")
+    assert sorted(r.ID_Kunde for r in got.collect()) == [0, 1, 2, 3, 4]
+    assert len(opened) == 2  # after the first write, and for the result
