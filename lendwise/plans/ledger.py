@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendwise import schemas as S
 from lendwise.operators import ledger as L
 from lendwise.operators.numbering import dense_ids
+from lendwise.session import run_folder
 from lendwise.sources.warehouse import Warehouse
 
 LEDGER_TABLE = "Leihe1"
@@ -46,16 +47,19 @@ def upsert(snapshot: DataFrame, transactions: DataFrame,
     open0 = (open_rows.groupBy(F.col("KundenID").alias("ID_Kunde"),
                                F.col("ExemplarID").alias("ID_Exemplar"))
              .agg(F.count(F.lit(1)).alias("n_open0")))
-    paired = L.pair(L.ledger_events(transactions), open0, block_offsets)
+    # Both the closed loans and the new ones come from the paired events, which are made once.
+    folder = run_folder(snapshot.sparkSession, "paired-events")
+    L.pair(L.ledger_events(transactions), open0, block_offsets).where(F.col("is_loan") | F.col("closes_earlier")).select(
+        *L.KEY, *ARRIVAL_ORDER, "Datum", "Fernleihe", "is_loan", "closed_by", "closes_earlier").write.parquet(folder)
+    paired = snapshot.sparkSession.read.parquet(folder)
     # A return that closes a loan opened before the events closes the key's
     # single open snapshot row.
     closing = (paired.where(F.col("closes_earlier"))
                .select(F.col("ID_Kunde").alias("KundenID"), F.col("ID_Exemplar").alias("ExemplarID"),
-                       F.col("Datum").alias("_closed_at"), F.lit(True).alias("_open")))
-    old = (snapshot.withColumn("_open", F.col("Rueckgabedatum").isNull())
-           .join(closing, ["KundenID", "ExemplarID", "_open"], "left")
-           .withColumn("Rueckgabedatum", F.coalesce("Rueckgabedatum", "_closed_at"))
-           .select(*S.LEDGER_COLUMNS))
+                       F.col("Datum").alias("_closed_at")))
+    old = (open_rows.join(closing, ["KundenID", "ExemplarID"], "left")
+           .withColumn("Rueckgabedatum", F.col("_closed_at")).select(*S.LEDGER_COLUMNS)
+           .unionByName(snapshot.where(F.col("Rueckgabedatum").isNotNull()).select(*S.LEDGER_COLUMNS)))
     top = snapshot.agg(F.max("LeihID")).first()[0] or 0
     new = (dense_ids(L.ledger_rows(paired), ARRIVAL_ORDER, "LeihID", start=top + 1)
            .select(*S.LEDGER_COLUMNS))

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lendwise import schemas as S
 from lendwise.operators import ledger as L
 from lendwise.operators.intervals import concurrent_loans
 from lendwise.plans import ledger as LP
@@ -133,6 +134,14 @@ def test_upsert_closes_single_open_snapshot_loans(spark, block_offsets):
     assert sorted(i for i in merged if i > 4) == [5, 6]
 
 
+def test_upsert_reads_and_pairs_the_events_once(spark, warehouse):
+    folder = warehouse.scratch("events")
+    _events(spark, {(1, 10): [(0, ("L", BASE)), (1, ("R", BASE + dt.timedelta(days=1)))]}).write.parquet(folder)
+    merged = LP.upsert(spark.createDataFrame([], S.LEDGER), spark.read.parquet(folder))
+    assert [r.LeihID for r in merged.collect()] == [1]
+    assert not [f for f in merged.inputFiles() if "/events/" in f]
+
+
 def _brute_force_concurrent(rows):
     out = {}
     for b in rows:
