@@ -96,6 +96,18 @@ def test_streamed_ledger_equals_the_batch_for_any_split(spark, warehouse, monkey
     assert sorted(open_now.select("offset").collect()) == sorted(still_open.collect())
 
 
+def test_a_ledger_batch_decodes_and_pairs_its_events_once(spark, warehouse, monkeypatch):
+    source, written = warehouse.scratch("source"), {}
+    _loans(spark, range(3)).write.parquet(source)
+    put = warehouse.put_batch
+    monkeypatch.setattr(warehouse, "put_batch", lambda rows, table, batch: (
+        written.setdefault(table, rows.inputFiles()), put(rows, table, batch)))
+    nothing = stream_jobs._open_loans(spark.createDataFrame([], S.LEDGER))
+    open_now = stream_jobs._advance_ledger(spark.read.parquet(source), warehouse, 0, nothing)
+    assert open_now.count() == 3
+    assert not [f for f in written[stream_jobs.LEDGER_LOG] if "/source/" in f or "Ereignisse" in f]
+
+
 @pytest.mark.parametrize("merge_every", [16, 2])
 def test_current_tables_hold_the_newest_row_of_each_key(spark, warehouse, monkeypatch, merge_every):
     """Newer records may be read first; neither a replay nor a restart changes anything."""
