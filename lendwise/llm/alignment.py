@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.llm import words as w
-from lendwise.llm.stretches import SPACE, Remembered, kept, stretches
+from lendwise.llm.stretches import REMEMBERED, SPACE, Remembered, kept, stretches
 from lendwise.llm.token_files import WRITTEN, stretch_ids
 from lendwise.session import run_folder
 
@@ -80,8 +80,8 @@ def _aligned(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> tuple[st
             b_ids.append(b[j][0])
 
 
-def stretch_alignment(tokenizer_json: str, piece_model: bytes) -> Callable[[str], tuple | None]:
-    """Gives a stretch's numbers of tokens of both kinds and of groups, its groups and its links; None if bytes differ."""
+def stretch_alignment(tokenizer_json: str, piece_model: bytes) -> Callable[[list[str]], Iterator[tuple | None]]:
+    """Gives, for each stretch of a list, its numbers of tokens of both kinds and of groups, its groups and its links; None if bytes differ."""
     import sentencepiece
     from tokenizers import Tokenizer
 
@@ -93,21 +93,20 @@ def stretch_alignment(tokenizer_json: str, piece_model: bytes) -> Callable[[str]
     pieces = [bytes([int(second.id_to_piece(i)[1:-1], 16)]) if second.is_byte(i)
               else second.id_to_piece(i).replace("▁", " ").encode() for i in ids]
 
-    def align(stretch: str) -> tuple | None:
-        a = [(i, vocabulary[i]) for i in first(stretch)]
+    def align(stretch: str, a: list[int], b: list[int]) -> tuple | None:
         # A line break is never joined with what follows it; here it keeps the added space from the stretch.
-        b = [(i, pieces[i]) for i in second.encode("\n" + stretch)[2:]]
+        a, b = [(i, vocabulary[i]) for i in a], [(i, pieces[i]) for i in b[2:]]
         content = stretch.encode()
-        if b"".join(x for _, x in a) != content or b"".join(x for _, x in b) != content:
+        if b"".join([x for _, x in a]) != content or b"".join([x for _, x in b]) != content:
             return None
         groups, links = _aligned(a, b)
         return len(a), len(b), groups.count(";") + 1, groups, array("Q", links).tobytes()
 
-    return align
+    return lambda new: map(align, new, first(new), second.encode(["\n" + stretch for stretch in new], num_threads=1))
 
 
 def _text_alignment(text: str | None, known: Remembered) -> tuple[int, int, int, str, np.ndarray]:
-    found = [x for part in stretches(" " + text, _STRETCH) for x in map(known.__getitem__, part)] if text else [None]
+    found = [x for part in stretches(" " + text, _STRETCH) for x in known.of(part)] if text else [None]
     if None in found:
         return 0, 0, 0, "", np.empty(0, np.uint64)
     n_a, n_b, n_groups, groups, links = zip(*found)
@@ -128,7 +127,8 @@ def _blocks(tokenizer_json: str, piece_model: bytes, block_links: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept((tokenizer_json, piece_model), lambda: Remembered(
-            stretch_alignment(tokenizer_json, piece_model), lambda x: 160 + len(x[3]) + len(x[4]) if x else 0))
+            stretch_alignment(tokenizer_json, piece_model), lambda x: 160 + len(x[3]) + len(x[4]) if x else 0,
+            REMEMBERED // 2))
         block, ids, found, size = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -78,8 +78,8 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def stretch_ids(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[str], list[int]]:
-    """Gives the token ids of a stretch of text."""
+def stretch_ids(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[list[str]], Iterator[list[int]]]:
+    """Gives the token ids of each stretch of a list."""
     split = regex.compile(pattern).findall
 
     def ids(stretch: str) -> list[int]:
@@ -87,7 +87,7 @@ def stretch_ids(ranks: dict[bytes, int], pattern: str = PATTERN) -> Callable[[st
             return merge(stretch.encode(), ranks)
         return [i for piece in split(stretch) for i in merge(piece.encode(), ranks)]
 
-    return ids
+    return lambda new: map(ids, new)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import filterfalse
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,11 +24,13 @@ _STRETCH = re.compile(rf" ?[A-Za-z]+(?![A-Za-z\x80-\U0010ffff])| ?[^{SPACE}]+|[{
 _WORD_START = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 
 #: Bytes of stretches and their ids that a Python worker remembers.
-REMEMBERED = 1 << 26
+REMEMBERED = 1 << 27
 #: Longer stretches are encoded each time, and bytes that a remembered one takes beside its text and value.
-_LONGEST, _OVERHEAD = 64, 240
+_LONGEST, _OVERHEAD = 64, 170
 #: Characters of one text that are encoded together.
-_PART = 1 << 20
+_PART = 1 << 18
+#: Documents that are worked on together; a batch of Spark's can hold many times more.
+_ROWS = 256
 
 
 def is_word(stretch: str) -> bool:
@@ -46,39 +49,45 @@ def stretches(text: str, pattern: re.Pattern = _STRETCH) -> Iterator[list[str]]:
 
 
 class Remembered(dict):
-    """Values by stretch, made when asked for.  Of stretches beyond ``limit`` bytes, those used longest ago are forgotten."""
+    """Values by stretch.  Of stretches beyond ``limit`` bytes, those used longest ago are forgotten.
 
-    def __init__(self, make: Callable[[str], object], size: Callable[[object], int] = len, limit: int = REMEMBERED):
+    ``make`` gives the values of a list of new stretches: tokenizers take many at a time in half the time.
+    """
+
+    def __init__(self, make: Callable[[list[str]], Iterable[object]], size: Callable[[object], int] = len, limit: int = REMEMBERED):
         self.make, self.size, self.limit = make, size, limit
         self.older: dict[str, object] = {}
         self.held = 0
 
-    def __missing__(self, stretch: str) -> object:
-        value = self.older.get(stretch)
-        if value is None:
-            value = self.make(stretch)
-        if len(stretch) <= _LONGEST:
-            if self.held > self.limit // 2:
-                self.older = dict(self)
-                self.clear()
-                self.held = 0
-            self[stretch] = value
-            self.held += _OVERHEAD + len(stretch) + self.size(value)
-        return value
+    def of(self, part: list[str]) -> list:
+        """The values of all stretches of a part, in order."""
+        if self.held > self.limit // 2:
+            self.older = dict(self)
+            self.clear()
+            self.held = 0
+        new = dict.fromkeys(filterfalse(self.__contains__, part))
+        if not new:
+            return [*map(self.__getitem__, part)]
+        unknown = [*filterfalse(self.older.__contains__, new)]
+        if len(unknown) < len(new):
+            new = {stretch: self.older.get(stretch) for stretch in new}
+        new.update(zip(unknown, self.make(unknown), strict=True))
+        self.update(new)
+        values = [*map(self.__getitem__, part)]
+        for stretch in [x for x in new if len(x) > _LONGEST]:
+            del self[stretch], new[stretch]
+        self.held += _OVERHEAD * len(new) + sum(map(len, new)) + sum(map(self.size, new.values()))
+        return values
 
 
 class StretchEncoder:
-    """Token ids of texts, packed as little-endian unsigned 32-bit integers; ``encode`` gives those of one stretch."""
+    """Token ids of texts, packed as little-endian unsigned 32-bit integers; ``encode`` gives those of each stretch of a list."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], remembered: int = REMEMBERED):
-        def packed(stretch: str) -> bytes:
-            ids = encode(stretch)
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        self.known = Remembered(packed, limit=remembered)
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], remembered: int = REMEMBERED):
+        self.known = Remembered(lambda new: [struct.pack(f"<{len(ids)}I", *ids) for ids in encode(new)], limit=remembered)
 
     def ids(self, text: str) -> bytes:
-        return b"".join(ids for part in stretches(text) for ids in map(self.known.__getitem__, part))
+        return b"".join(ids for part in stretches(text) for ids in self.known.of(part))
 
 
 _kept: list[tuple[object, object]] = []
@@ -95,13 +104,20 @@ def kept(vocabulary: object, make: Callable[[], T]) -> T:
     return _kept[0][1]
 
 
-def kept_encoder(vocabulary: object, encode: Callable[[], Callable[[str], Sequence[int]]]) -> StretchEncoder:
-    """The encoder of a vocabulary, whose function for one stretch ``encode`` makes."""
+def kept_encoder(vocabulary: object, encode: Callable[[], Callable[[list[str]], Iterable[Sequence[int]]]]) -> StretchEncoder:
+    """The encoder of a vocabulary, whose function for new stretches ``encode`` makes."""
     return kept(vocabulary, lambda: StretchEncoder(encode()))
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what is made of one takes little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(at, _ROWS)
+
+
 def packed_ids(batches: Iterator[pa.RecordBatch], encoder: StretchEncoder, end: bytes = b"") -> Iterator[pa.RecordBatch]:
     """Batches (id, text) as (id, ids); ``end`` follows the ids of every text."""
-    for batch in batches:
+    for batch in few_rows(batches):
         ids = [encoder.ids(text.as_py()) + end for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])

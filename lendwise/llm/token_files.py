@@ -45,20 +45,22 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return raw.view("<u4").ravel()
 
 
-def stretch_ids(tokenizer_json: str) -> Callable[[str], list[int]]:
-    """Gives the token ids of a stretch of text by the tokenizers library."""
+def stretch_ids(tokenizer_json: str) -> Callable[[list[str]], Iterator[list[int]]]:
+    """Gives the token ids of each stretch of a list by the tokenizers library."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    merge = tokenizer.model.tokenize
+    merge, space = tokenizer.model.tokenize, chr(WRITTEN[0x20])
 
     def ids(stretch: str) -> list[int]:
         if is_word(stretch):
-            return [token.id for token in merge(stretch.encode().decode("latin-1").translate(WRITTEN))]
+            # Of an ASCII word, only the space is written differently.
+            written = stretch.replace(" ", space) if stretch.isascii() else stretch.encode().decode("latin-1").translate(WRITTEN)
+            return [token.id for token in merge(written)]
         return tokenizer.encode(stretch, add_special_tokens=False).ids
 
-    return ids
+    return lambda new: map(ids, new)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = 0, id_col: str = "doc_id",

@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from lendwise.llm import byte_bpe, token_files
-from lendwise.llm.stretches import StretchEncoder
+from lendwise.llm.stretches import Remembered, StretchEncoder
 from lendwise.session import run_folder
 
 PARTS = ["a", "The", " ", " ", "  ", "\n", "\r\n", "'s", "!", ",", "é", "\x1c", "\x85", " ", "　", "12", "٣", "中文",
@@ -51,6 +51,18 @@ def test_numbers_survive_packing():
         assert np.array_equal(token_files.unpack(control, data, n), numbers)
 
 
+def test_new_stretches_are_encoded_together_and_once():
+    asked = []
+    known = Remembered(lambda new: [asked.append(new), *map(str.upper, new)][1:], limit=2000)
+    long = "x" * 100
+    assert known.of(["a", "b", "a", long]) == ["A", "B", "A", long.upper()]
+    assert known.of(["b", "c", long]) == ["B", "C", long.upper()]
+    assert asked == [["a", "b", long], ["c", long]]
+    for k in range(100):
+        assert known.of([f"w{k}", "a"]) == [f"W{k}", "A"]
+    assert len(known) + len(known.older) < 20 and sum("a" in new for new in asked) == 1
+
+
 def test_token_files_hold_all_ids_in_order(spark, corpus, rows):
     tokenizer = Tokenizer.from_str(_json())
     tokenizer.encode_special_tokens = True
