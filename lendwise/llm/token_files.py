@@ -17,32 +17,61 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.stretches import is_word, kept_encoder, packed_ids
+from lendwise.llm.stretches import few_rows, is_word, kept_encoder, packed_ids
 
 #: How byte-level tokenizers write the bytes: printed Latin-1 characters as they are, the others from U+0100 on.
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 WRITTEN = {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 #: Byte lengths of the four numbers that each control byte describes.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit integers."""
-    raw = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
     extra = (numbers > 0xFF).astype(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
     fours = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
     fours[:len(numbers)] = extra
-    control = (fours.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1).astype(np.uint8)
-    return control.tobytes(), raw[np.arange(4) <= extra[:, None]].tobytes()
+    control = fours[::4] | fours[1::4] << 2 | fours[2::4] << 4 | fours[3::4] << 6
+    ends = np.cumsum(extra, dtype=np.int64) + np.arange(1, len(numbers) + 1)
+    data, starts = np.empty(ends[-1] if len(ends) else 0, np.uint8), ends - extra - 1
+    data[starts] = numbers.astype(np.uint8)
+    for k in range(1, 4):
+        longer = np.flatnonzero(extra >= k)
+        data[starts[longer] + k] = (numbers[longer] >> np.uint32(8 * k)).astype(np.uint8)
+    return control.tobytes(), data.tobytes()
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` numbers that ``pack`` made these bytes of."""
     lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    raw = np.zeros((n, 4), np.uint8)
-    raw[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return raw.view("<u4").ravel()
+    raw, starts = np.frombuffer(data, np.uint8), np.cumsum(lengths, dtype=np.int64) - lengths
+    numbers = raw[starts].astype("<u4")
+    for k in range(1, 4):
+        longer = np.flatnonzero(lengths > k)
+        numbers[longer] |= raw[starts[longer] + k].astype("<u4") << np.uint32(8 * k)
+    return numbers
+
+
+def pack_texts(texts: list[np.ndarray]) -> tuple[list[bytes], list[bytes]]:
+    """Control bytes and data bytes of each text's numbers, packed all at once."""
+    sizes = np.array([*map(len, texts)], np.int64)
+    ends = np.cumsum(-(-sizes // 4) * 4)  # each text starts with a control byte of its own
+    starts = np.concatenate([[0], ends[:-1]])
+    numbers = np.zeros(ends[-1], np.uint32)
+    for at, text in zip(starts.tolist(), texts):
+        numbers[at:at + len(text)] = text
+    control, data = pack(numbers)
+    data_ends = np.concatenate([[0], np.cumsum(LENGTHS[np.frombuffer(control, np.uint8)], dtype=np.int64)])
+    cut = lambda whole, a, b: [whole[i:j] for i, j in zip(a.tolist(), b.tolist())]
+    return cut(control, starts // 4, ends // 4), cut(data, data_ends[starts], data_ends[starts + sizes])
+
+
+def unpack_texts(control: list[bytes], data: list[bytes], sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of texts that ``pack_texts`` has packed, with fillers between the texts, and where each text starts."""
+    filled = b"".join([x + bytes(-n % 4) for x, n in zip(data, sizes)])
+    ends = np.cumsum([4 * len(x) for x in control])
+    return unpack(b"".join(control), filled, int(ends[-1])), np.concatenate([[0], ends[:-1]])
 
 
 def stretch_ids(tokenizer_json: str) -> Callable[[list[str]], Iterator[list[int]]]:
@@ -103,9 +132,9 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
     ranks[by_rank] = np.arange(len(by_rank))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [ranks[np.frombuffer(ids.as_py(), "<u4")] for ids in batch.column("ids")]
-            control, data = zip(*map(pack, texts)) if texts else ((), ())
+        for batch in few_rows(batches):
+            texts = [ranks[np.frombuffer(ids, "<u4")] for ids in batch.column("ids").to_pylist()]
+            control, data = pack_texts(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
                 ["doc_id", "n_tokens", "control", "data"])
@@ -129,9 +158,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     by_rank = np.array([row["id"] for row in spark.read.parquet(f"{path}/ranks").orderBy("rank").collect()], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [by_rank[unpack(control.as_py(), data.as_py(), n.as_py())].tobytes()
-                   for n, control, data in zip(*(batch.column(c) for c in ("n_tokens", "control", "data")))]
+        for batch in few_rows(batches):
+            control, data, sizes = (batch.column(c).to_pylist() for c in ("control", "data", "n_tokens"))
+            numbers, starts = unpack_texts(control, data, sizes)
+            found = by_rank[numbers].tobytes()
+            ids = [found[4 * at:4 * (at + n)] for at, n in zip(starts.tolist(), sizes)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "n_tokens")),
                                               pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 

@@ -51,6 +51,16 @@ def test_numbers_survive_packing():
         assert np.array_equal(token_files.unpack(control, data, n), numbers)
 
 
+def test_texts_are_packed_together():
+    draw = np.random.default_rng(2)
+    for sizes in ([0], [0, 0], [3, 0, 4, 5, 0, 1000, 1]):
+        texts = [(1 << draw.integers(0, 32, n)).astype(np.uint32) for n in sizes]
+        control, data = token_files.pack_texts(texts)
+        assert [*zip(control, data)] == [*map(token_files.pack, texts)]
+        numbers, starts = token_files.unpack_texts(control, data, sizes)
+        assert all(np.array_equal(numbers[at:at + len(text)], text) for at, text in zip(starts, texts))
+
+
 def test_new_stretches_are_encoded_together_and_once():
     asked = []
     known = Remembered(lambda new: [asked.append(new), *map(str.upper, new)][1:], limit=2000)
