@@ -136,6 +136,20 @@ def test_records_captured_again_in_a_later_batch_are_left_out(spark, warehouse):
     assert found == [x for x in ([2, 32768, 100_000], [1, 32769], [0, 32767], []) for _ in range(2)]
 
 
+def test_a_batch_looks_applied_records_up_in_few_files(spark, warehouse, monkeypatch):
+    """However many batches there were, and also after batches that were left out as empty."""
+    from lendwise.streaming import applied
+    monkeypatch.setattr(applied, "MERGE_EVERY", 2, raising=False)
+    files = []
+    for number in (0, 1, 2, 3, 7, 8, 9):
+        batch = _loans(spark, [0, number, number + 1]).coalesce(1)
+        for _ in range(2):  # the second time as a replay
+            found = applied.new_records(batch, warehouse, number, "test")
+            assert sorted({r["offset"] for r in found.collect()}) == {0: [0, 1], 7: [7, 8]}.get(number, [number + 1])
+        files.append(len(found.inputFiles()))
+    assert max(files) <= 3
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(spark.range(5), "zahlen")
     stops = spark.range(10, 20).select(F.when(F.col("id") < 19, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
