@@ -20,7 +20,7 @@ T = TypeVar("T")
 
 #: Unicode white space.
 SPACE = r"\t-\r \x85\xa0  -     　"
-_STRETCH = re.compile(rf" ?[A-Za-z]+(?![A-Za-z\x80-\U0010ffff])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+_STRETCH = re.compile(rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?![A-Za-z\x80-\U0010ffff])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 _WORD_START = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 
 #: Bytes of stretches and their ids that a Python worker remembers.
@@ -58,6 +58,10 @@ class Remembered(dict):
         self.make, self.size, self.limit = make, size, limit
         self.older: dict[str, object] = {}
         self.held = 0
+        self.missed: list[str] = []
+
+    def __missing__(self, stretch: str) -> None:
+        self.missed.append(stretch)
 
     def of(self, part: list[str]) -> list:
         """The values of all stretches of a part, in order."""
@@ -65,9 +69,11 @@ class Remembered(dict):
             self.older = dict(self)
             self.clear()
             self.held = 0
-        new = dict.fromkeys(filterfalse(self.__contains__, part))
-        if not new:
-            return [*map(self.__getitem__, part)]
+        self.missed = []
+        values = [*map(self.__getitem__, part)]  # most stretches are known, so each is looked up once
+        if not self.missed:
+            return values
+        new = dict.fromkeys(self.missed)
         unknown = [*filterfalse(self.older.__contains__, new)]
         if len(unknown) < len(new):
             new = {stretch: self.older.get(stretch) for stretch in new}
@@ -87,7 +93,7 @@ class StretchEncoder:
         self.known = Remembered(lambda new: [struct.pack(f"<{len(ids)}I", *ids) for ids in encode(new)], limit=remembered)
 
     def ids(self, text: str) -> bytes:
-        return b"".join(ids for part in stretches(text) for ids in self.known.of(part))
+        return b"".join([b"".join(self.known.of(part)) for part in stretches(text)])
 
 
 _kept: list[tuple[object, object]] = []

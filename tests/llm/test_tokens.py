@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from lendwise.llm import byte_bpe, token_files
-from lendwise.llm.stretches import Remembered, StretchEncoder
+from lendwise.llm.stretches import Remembered, StretchEncoder, stretches
 from lendwise.session import run_folder
 
 PARTS = ["a", "The", " ", " ", "  ", "\n", "\r\n", "'s", "!", ",", "é", "\x1c", "\x85", " ", "　", "12", "٣", "中文",
@@ -73,6 +73,29 @@ def test_new_stretches_are_encoded_together_and_once():
     assert len(known) + len(known.older) < 20 and sum("a" in new for new in asked) == 1
 
 
+def test_known_stretches_are_looked_up_once():
+    class Counted(Remembered):
+        looked_up = 0
+
+        def __contains__(self, stretch):
+            Counted.looked_up += 1
+            return super().__contains__(stretch)
+
+        def __getitem__(self, stretch):
+            Counted.looked_up += 1
+            return super().__getitem__(stretch)
+
+    known = Counted(lambda new: map(str.upper, new))
+    known.of(["a", "b"])
+    Counted.looked_up = 0
+    assert known.of(["b", "a", "b"]) == ["B", "A", "B"] and Counted.looked_up == 3
+
+
+def test_accented_words_are_cut_from_punctuation():
+    """So that a word is encoded once, whatever follows it."""
+    assert [*stretches("Été, déjà. naïve文 x")] == [["Été", ",", " déjà", ".", " naïve文", " x"]]
+
+
 def test_token_files_hold_all_ids_in_order(spark, corpus, rows):
     tokenizer = Tokenizer.from_str(_json())
     tokenizer.encode_special_tokens = True
