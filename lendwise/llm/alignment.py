@@ -20,7 +20,8 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import groupby, repeat
+from functools import lru_cache
+from itertools import chain, compress, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -43,6 +44,8 @@ PART_PAIRS = 1 << 20
 _ODD_SPACE = SPACE.replace(" ", "", 1).replace(r"\t-\r", r"\t\x0b-\r")
 _STRETCH = re.compile(rf" ?[A-Za-z]+(?![A-Za-z\x80-\U0010ffff])|(?<![{SPACE}])\n(?![{SPACE}])|"
                       rf"[{SPACE}]*(?:[^{SPACE}]|[{_ODD_SPACE}][{SPACE}]*)+|[{SPACE}]+")
+#: Marks the first link of a token, in the half of a packed link that holds its id.
+_STARTS = np.uint64(1 << 31)
 _BYTES = {written: byte for byte, written in WRITTEN.items()}
 _BLOCK = "block long, docs array<long>, sizes binary, groups binary, pairs binary, held binary, entries binary, times binary, n_pairs long"
 _RUN = "part long, block long, pairs binary, counts binary"
@@ -58,59 +61,87 @@ def _unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
-def _aligned(a: list[tuple[int, bytes]], b: list[tuple[int, bytes]]) -> tuple[str, list[int]]:
-    """Groups as text, ``a1,a2|b1;a3|b2,b3``, and links as numbers, the first tokenizer's id in the upper half."""
-    groups, links, i, j, a_end, b_end = [], [], 0, 0, len(a[0][1]), len(b[0][1])
-    a_ids, b_ids = [a[0][0]], [b[0][0]]
-    while True:
-        links.append(a[i][0] << 32 | b[j][0])
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a_ids))}|{','.join(map(str, b_ids))}")
-            a_ids, b_ids = [], []
-            if i + 1 == len(a):
-                return ";".join(groups), links
-        next_a, next_b = a_end <= b_end, b_end <= a_end
-        if next_a:
-            i += 1
-            a_end += len(a[i][1])
-            a_ids.append(a[i][0])
-        if next_b:
-            j += 1
-            b_end += len(b[j][1])
-            b_ids.append(b[j][0])
-
-
-def stretch_alignment(tokenizer_json: str, piece_model: bytes) -> Callable[[list[str]], Iterator[tuple | None]]:
-    """Gives, for each stretch of a list, its numbers of tokens of both kinds and of groups, its groups and its links; None if bytes differ."""
+def stretch_links(tokenizer_json: str, piece_model: bytes) -> Callable[[list[str]], list[bytes]]:
+    """Gives the packed links of each stretch of a list; none if either tokenizer changes its bytes.
+
+    A link has the first tokenizer's id in its upper half and the second's in
+    its lower half.  The highest bit of each half marks the token's first link.
+    """
     import sentencepiece
     from tokenizers import Tokenizer
 
+    first = stretch_ids(tokenizer_json)
     vocabulary = {i: bytes(_BYTES.get(ord(c), ord(c)) for c in token)
                   for token, i in Tokenizer.from_str(tokenizer_json).get_vocab(with_added_tokens=False).items()}
-    first = stretch_ids(tokenizer_json)
     second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-    ids = range(second.get_piece_size())
     pieces = [bytes([int(second.id_to_piece(i)[1:-1], 16)]) if second.is_byte(i)
-              else second.id_to_piece(i).replace("▁", " ").encode() for i in ids]
+              else second.id_to_piece(i).replace("▁", " ").encode() for i in range(second.get_piece_size())]
+    line_break = second.encode("\n")[-1]
 
-    def align(stretch: str, a: list[int], b: list[int]) -> tuple | None:
+    def second_ids(new: list[str]) -> list[list[int]]:
         # A line break is never joined with what follows it; here it keeps the added space from the stretch.
-        a, b = [(i, vocabulary[i]) for i in a], [(i, pieces[i]) for i in b[2:]]
-        content = stretch.encode()
-        if b"".join([x for _, x in a]) != content or b"".join([x for _, x in b]) != content:
-            return None
-        groups, links = _aligned(a, b)
-        return len(a), len(b), groups.count(";") + 1, groups, array("Q", links).tobytes()
+        return [second.encode("\n" + stretch)[2:] for stretch in new]
+
+    def lines(new: list[str]) -> list[list[int]]:
+        """The same for stretches without line breaks, encoded as the lines of one text."""
+        ids = second.encode("\n" + "\n".join(new))
+        ends = [i for i, x in enumerate(ids) if x == line_break] + [len(ids)]
+        return [ids[i + 1:j] for i, j in zip(ends, ends[1:])]
+
+    def align(new: list[str], a: list[list[int]], b: list[list[int]]) -> list[bytes]:
+        contents = [stretch.encode() for stretch in new]
+        a_bytes, b_bytes = ([[of[i] for i in ids] for ids in x] for x, of in ((a, vocabulary), (b, pieces)))
+        same = [b"".join(x) == content == b"".join(y) for x, y, content in zip(a_bytes, b_bytes, contents)]
+        if not all(same):
+            kept = iter(align(*([*compress(x, same)] for x in (new, a, b))) if any(same) else [])
+            return [next(kept) if x else b"" for x in same]
+        # Each byte where a token starts also starts a link, of the two tokens that cover it.
+        kind = np.zeros(sum(map(len, contents)), np.uint8)
+        for tokens, bit in ((a_bytes, 1), (b_bytes, 2)):
+            sizes = np.array([*map(len, chain.from_iterable(tokens))])
+            kind[np.cumsum(sizes) - sizes] |= bit
+        at = np.flatnonzero(kind)
+        links = np.zeros(len(at), np.uint64)
+        for ids, bit, half in ((a, 1, 32), (b, 2, 0)):
+            starts = (kind[at] & bit) > 0
+            links |= (np.array([*chain.from_iterable(ids)], np.uint64)[np.cumsum(starts) - 1] | starts * _STARTS) << np.uint64(half)
+        ends = (8 * np.searchsorted(at, np.cumsum([*map(len, contents)]))).tolist()
+        packed = links.tobytes()
+        return [packed[i:j] for i, j in zip([0, *ends], ends)]
+
+    def run(new: list[str]) -> list[bytes]:
+        if not new:
+            return []
+        joined = [] if any("\n" in stretch for stretch in new) else lines(new)
+        return align(new, [*first(new)], joined if len(joined) == len(new) else second_ids(new))
+
+    return run
+
 
-    return lambda new: map(align, new, first(new), second.encode(["\n" + stretch for stretch in new], num_threads=1))
+@lru_cache(1)
+def _digits(size: int) -> np.ndarray:
+    """Each number's decimal digits, up to seven, as the lower bytes of an integer."""
+    return np.frombuffer("".join([str(i).ljust(8, "\0") for i in range(size)]).encode(), "<u8")
 
 
 def _text_alignment(text: str | None, known: Remembered) -> tuple[int, int, int, str, np.ndarray]:
-    found = [x for part in stretches(" " + text, _STRETCH) for x in known.of(part)] if text else [None]
-    if None in found:
+    """Numbers of tokens of both kinds and of groups, the groups as ``a1,a2|b1;a3|b2,b3``, and the linked pairs of ids."""
+    found = [x for part in stretches(" " + text, _STRETCH) for x in known.of(part)] if text else []
+    if not found or not all(found):
         return 0, 0, 0, "", np.empty(0, np.uint64)
-    n_a, n_b, n_groups, groups, links = zip(*found)
-    return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.uint64)
+    links = np.frombuffer(b"".join(found), np.uint64)
+    a, b = links >> np.uint64(32), links & np.uint64(0xFFFFFFFF)
+    a_starts, b_starts = a >= _STARTS, b >= _STARTS
+    groups = np.flatnonzero(a_starts & b_starts)  # a group starts where tokens of both do
+    n_a, n_b = (np.add.reduceat(starts, groups, dtype=np.int64) for starts in (a_starts, b_starts))
+    ends = np.cumsum(n_a + n_b)
+    is_a = np.repeat(np.tile([True, False], len(groups)), np.stack([n_a, n_b], 1).ravel())
+    ids, after = np.empty(len(is_a), np.int64), np.full(len(is_a), ord(","), np.uint64)
+    ids[is_a], ids[~is_a] = a[a_starts] ^ _STARTS, b[b_starts] ^ _STARTS
+    after[ends - n_b - 1], after[ends - 1] = ord("|"), ord(";")
+    written = _digits(1 << max(16, int(ids.max()).bit_length()))[ids] | after << np.uint64(56)
+    return (int(n_a.sum()), int(n_b.sum()), len(groups), written.astype("<u8").tobytes().translate(None, b"\0")[:-1].decode(),
+            links & ~(_STARTS << np.uint64(32) | _STARTS))
 
 
 def _blocks(tokenizer_json: str, piece_model: bytes, block_links: int):
@@ -127,8 +158,7 @@ def _blocks(tokenizer_json: str, piece_model: bytes, block_links: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = kept((tokenizer_json, piece_model), lambda: Remembered(
-            stretch_alignment(tokenizer_json, piece_model), lambda x: 160 + len(x[3]) + len(x[4]) if x else 0,
-            REMEMBERED // 2))
+            stretch_links(tokenizer_json, piece_model), limit=REMEMBERED // 2))
         block, ids, found, size = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

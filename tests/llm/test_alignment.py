@@ -65,6 +65,14 @@ def test_alignment_equals_that_of_whole_texts(spark):
         assert {r[0]: tuple(r[1:]) for r in found} == want
 
 
+def test_stretches_are_linked_together():
+    """A stretch that a tokenizer changes has no links; those beside it keep theirs, as eight bytes each."""
+    links = alignment.stretch_links(*alignment.read_tokenizers())
+    new = [" the", "it\u2581changes", " déjà", "\n", ",", " unheardofword"]
+    assert links(new) == [links([stretch])[0] for stretch in new]
+    assert [len(x) % 8 for x in links(new)] == [0] * 6 and [n for n, x in enumerate(links(new)) if not x] == [1]
+
+
 def test_a_very_long_text_is_aligned(spark):
     text = "some words, again and again; " * 300_000
     row = alignment.align_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), *alignment.read_tokenizers()).first()
