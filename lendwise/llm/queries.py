@@ -73,7 +73,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokens = token_files.tokenize(_documents(spark, data_dir), file.read())
     folder = run_folder(spark, "tokens")
-    tokens.write.parquet(f"{folder}/staged")
+    # Half of the bytes of plain ids are zero, which this compression removes best.
+    tokens.write.option("compression", "zstd").parquet(f"{folder}/staged")
     token_files.write_tokens(spark.read.parquet(f"{folder}/staged"), f"{folder}/corpus")
     return token_files.read_tokens(spark, f"{folder}/corpus").select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -12,6 +12,7 @@ import re
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import filterfalse
+from operator import length_hint
 from typing import TypeVar
 
 import pyarrow as pa
@@ -58,10 +59,11 @@ class Remembered(dict):
         self.make, self.size, self.limit = make, size, limit
         self.older: dict[str, object] = {}
         self.held = 0
-        self.missed: list[str] = []
+        self.ahead: Iterator[str] = iter([])
+        self.gaps: list[int] = []
 
     def __missing__(self, stretch: str) -> None:
-        self.missed.append(stretch)
+        self.gaps.append(-1 - length_hint(self.ahead))  # its place, counted from the part's end
 
     def of(self, part: list[str]) -> list:
         """The values of all stretches of a part, in order."""
@@ -69,17 +71,18 @@ class Remembered(dict):
             self.older = dict(self)
             self.clear()
             self.held = 0
-        self.missed = []
-        values = [*map(self.__getitem__, part)]  # most stretches are known, so each is looked up once
-        if not self.missed:
+        self.ahead, self.gaps = iter(part), []
+        values = [*map(self.__getitem__, self.ahead)]  # most stretches are known, so each is looked up once
+        if not self.gaps:
             return values
-        new = dict.fromkeys(self.missed)
+        new = dict.fromkeys([part[at] for at in self.gaps])
         unknown = [*filterfalse(self.older.__contains__, new)]
         if len(unknown) < len(new):
             new = {stretch: self.older.get(stretch) for stretch in new}
         new.update(zip(unknown, self.make(unknown), strict=True))
         self.update(new)
-        values = [*map(self.__getitem__, part)]
+        for at in self.gaps:
+            values[at] = new[part[at]]
         for stretch in [x for x in new if len(x) > _LONGEST]:
             del self[stretch], new[stretch]
         self.held += _OVERHEAD * len(new) + sum(map(len, new)) + sum(map(self.size, new.values()))

@@ -119,7 +119,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_tokens(tokens: DataFrame, path: str) -> None:
-    """Writes rows (doc_id, ids) to ``path``; ``tokens`` is read three times, so it should be a stored table.
+    """Writes rows (doc_id, ids) to ``path``; ``tokens`` is read several times, so it should be a stored table.
 
     The ids by rank go to ``path``/ranks, the documents to ``path``/documents.
     Only the vocabulary, one row per token, passes through Spark's driver.
@@ -131,13 +131,19 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
     ranks = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
 
+    # Ranges are found from the ids alone: repartitionByRange would pack every document twice, once to sample it.
+    n = tokens.rdd.getNumPartitions()
+    found = tokens.agg(F.percentile_approx("doc_id", [k / n for k in range(1, n)] or [0.5])).head()[0]
+    bounds, least = np.array(found or [], np.int64), np.iinfo(np.int64).min
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
+            target = np.searchsorted(bounds, batch.column("doc_id").fill_null(least).to_numpy()).astype(np.int32)
             texts = [ranks[np.frombuffer(ids, "<u4")] for ids in batch.column("ids").to_pylist()]
             control, data = pack_texts(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
-                ["doc_id", "n_tokens", "control", "data"])
+                [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(control, pa.binary()),
+                 pa.array(data, pa.binary()), pa.array(target)], ["doc_id", "n_tokens", "control", "data", "target"])
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
@@ -149,8 +155,9 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
 
     # Packed ids are a third of the size, so documents are packed before they are put in order.
     columns = "doc_id long, n_tokens long, control binary, data binary"
-    tokens.mapInArrow(packed, columns).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "control", "data").mapInArrow(
-        placed, f"{columns}, part int, start long").write.parquet(f"{path}/documents")
+    ordered = tokens.mapInArrow(packed, f"{columns}, target int").repartitionById(len(bounds) + 1, "target").drop("target")
+    ordered.sortWithinPartitions("doc_id", "control", "data").mapInArrow(
+        placed, f"{columns}, part int, start long").write.option("compression", "zstd").parquet(f"{path}/documents")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

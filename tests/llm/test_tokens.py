@@ -9,7 +9,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from lendwise.llm import byte_bpe, token_files
+from lendwise.llm import byte_bpe, queries, token_files
 from lendwise.llm.stretches import Remembered, StretchEncoder, stretches
 from lendwise.session import run_folder
 
@@ -91,6 +91,20 @@ def test_known_stretches_are_looked_up_once():
     assert known.of(["b", "a", "b"]) == ["B", "A", "B"] and Counted.looked_up == 3
 
 
+def test_new_stretches_fill_their_places_without_a_second_lookup():
+    class Counted(Remembered):
+        looked_up = 0
+
+        def __getitem__(self, stretch):
+            Counted.looked_up += 1
+            return super().__getitem__(stretch)
+
+    known = Counted(lambda new: map(str.upper, new))
+    known.of(["a", "b"])
+    Counted.looked_up = 0
+    assert known.of(["c", "a", "d", "c", "b"]) == ["C", "A", "D", "C", "B"] and Counted.looked_up == 5
+
+
 def test_accented_words_are_cut_from_punctuation():
     """So that a word is encoded once, whatever follows it."""
     assert [*stretches("Été, déjà. naïve文 x")] == [["Été", ",", " déjà", ".", " naïve文", " x"]]
@@ -108,3 +122,16 @@ def test_token_files_hold_all_ids_in_order(spark, corpus, rows):
         row = found[doc_id]
         assert (row["start"], row["n_tokens"], np.frombuffer(row["ids"], "<u4").tolist()) == (start, len(ids), ids)
         start += len(ids)
+
+
+def test_stored_tokens_take_little_space(spark, tmp_path, monkeypatch):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("aeiourstln", k=draw.randint(2, 9))) for _ in range(20000)]  # made up for this test
+    weights = [1 / (k + 1) for k in range(len(words))]
+    texts = [(k, " ".join(draw.choices(words, weights, k=2000))) for k in range(200)]
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "run_folder", lambda *_: f"{tmp_path}/tokens")
+    n_tokens = sum(row["n_tokens"] for row in queries.token_file_index(spark, str(tmp_path)).collect())
+    stored = {part: sum(file.stat().st_size for file in (tmp_path / "tokens" / part).glob("*.parquet"))
+              for part in ("staged", "corpus/documents")}
+    assert stored["staged"] < 1.5 * n_tokens and stored["corpus/documents"] < 0.95 * n_tokens
